@@ -634,3 +634,44 @@ def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = read_table(spark, data_dir, "orders").select("o_orderkey", "o_custkey")
     customers = read_table(spark, data_dir, "customer").select("c_custkey")
     return check_foreign_key(orders, customers, ["o_custkey"], ["c_custkey"])
+
+
+# genre prediction ----------------------------------------------------------------------
+
+def _first_song_batch(wh: Warehouse, upto: int) -> DataFrame:
+    return (
+        wh.history("stg_songs", upto=upto).where(F.col("batch_id") > 0)
+        .groupBy(F.col("msd_track_id").alias("song_code"))
+        .agg(F.min("batch_id").alias("first_batch"))
+    )
+
+
+def genre_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the genre of songs new in batch 3 from a model of songs of batches 1-2."""
+    from lyricstar.plans import genre_model
+
+    wh = warehouse(spark, data_dir, 3)
+    labelled = A.resolved_fact_view(A.fact_with_codes(wh, 3)).select(
+        "song_code", "genre_code", "word_code", "word_count"
+    ).join(_first_song_batch(wh, 3), "song_code")
+    model = genre_model.train(labelled.where(F.col("first_batch") <= 2))
+    test = labelled.where(F.col("first_batch") == 3).select("song_code", "word_code", "word_count")
+    return genre_model.predict(model, test)
+
+
+def predict_missing_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the unknown genre of songs with lyrics from a model of all labelled songs.
+
+    Output: song_code, artist_code, predicted_genre; every song with at least one
+    fact row and an unknown genre gets a prediction when it shares a word with
+    the training vocabulary.
+    """
+    from lyricstar.plans import genre_model
+
+    wh = warehouse(spark, data_dir, 3)
+    fact = A.fact_with_codes(wh, 3)
+    model = genre_model.train(A.resolved_fact_view(fact).select("song_code", "genre_code", "word_code", "word_count"))
+    unknown = fact.where(F.col("genre_code").isNull())
+    predicted = genre_model.predict(model, unknown.select("song_code", "word_code", "word_count"))
+    artists = unknown.select("song_code", "artist_code").distinct()
+    return predicted.join(artists, "song_code").select("song_code", "artist_code", "predicted_genre")

@@ -126,11 +126,18 @@ def batch_input(
 
 # running --------------------------------------------------------------------------
 
-def run_batch(wh: Warehouse, inp: BatchInput, stop_after: str | None = None, strict_load: bool = False) -> str:
+def run_batch(
+    wh: Warehouse,
+    inp: BatchInput,
+    stop_after: str | None = None,
+    strict_load: bool = False,
+    history_only: bool = False,
+) -> str:
     """Carry one batch through every layer; returns 'applied' or 'already_applied'.
 
     ``stop_after='normalize'`` stops after the history and entity tables are
-    written, before dimensions and fact, as a crash there would.
+    written, before dimensions and fact, as a crash there would.  With
+    ``history_only`` the batch is loaded and staged only.
     """
     b = inp.batch_id
     ensure_initialized(wh)
@@ -144,6 +151,9 @@ def run_batch(wh: Warehouse, inp: BatchInput, stop_after: str | None = None, str
     stages.load_raw(wh, inp, strict=strict_load, metrics=metrics)
     staged = stages.stage(wh, inp, metrics=metrics)
     pending = sum(ins for ins, _ in staged.values())
+    if history_only:
+        write_log(wh, b, metrics)
+        return "applied"
     words = artists = genres = songs = lyrics = None
     if pending > 0:
         words = stages.normalize_words(wh, b, metrics)

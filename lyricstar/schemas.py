@@ -59,6 +59,10 @@ WORK_DDL: dict[str, str] = {
     # Lyric pairs that could not be resolved to a song and a word yet.
     "t_lyric_orphans": "track_id string, word string, count bigint, first_batch bigint, "
     "missing_song boolean, missing_word boolean",
+    # Current count of each (track, stem) pair, for running word totals.
+    "lyric_pair_counts": "track_id string, word string, count bigint",
+    # Running totals of current counts per stem.
+    "word_running_totals": "word string, pairs bigint, total bigint",
     # One row per table and batch: rows inserted, updated, deleted and rejected.
     "load_log": "table_name string, inserted bigint, updated bigint, deleted bigint, "
     "rejected bigint, message string",
@@ -68,6 +72,8 @@ WORK_LAYERS = {
     "src_rejects": "raw_data",
     "t_lyric_orphans": "normalized",
     "load_log": "analytics",
+    "lyric_pair_counts": "analytics",
+    "word_running_totals": "analytics",
 }
 
 HISTORY_TABLES = ["stg_songs", "stg_lyrics", "stg_words", "stg_genres", "stg_rejects", "load_log"]

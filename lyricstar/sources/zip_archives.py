@@ -10,16 +10,23 @@ Python runs per record: decompression has no built-in Spark expression.
 
 from __future__ import annotations
 
+import sys
+
 import io
 import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lyricstar.sources.text_files import qualified
 
+# Functions here run in Python workers; ship them by value so executors need
+# no install of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ZIP_LINES_SCHEMA = "archive string, line_no bigint, line string, error string"
 _CHUNK_LINES = 50_000
 
