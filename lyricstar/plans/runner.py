@@ -156,17 +156,26 @@ def run_batch(
         return "applied"
     words = artists = genres = songs = lyrics = None
     if pending > 0:
-        words = stages.normalize_words(wh, b, metrics)
-        artists = stages.normalize_artists(wh, b, metrics)
-        genres = stages.normalize_genres(wh, b, metrics)
+        entities = stages.run_parallel(
+            {
+                "words": lambda: stages.normalize_words(wh, b, metrics),
+                "artists": lambda: stages.normalize_artists(wh, b, metrics),
+                "genres": lambda: stages.normalize_genres(wh, b, metrics),
+            }
+        )
+        words, artists, genres = entities["words"], entities["artists"], entities["genres"]
         songs = stages.normalize_songs(wh, b, metrics)
         lyrics = stages.normalize_lyrics(wh, b, metrics)
     if stop_after == "normalize":
         raise BatchInterrupted(f"batch {b} stopped after normalization")
-    for dim, change in (
-        ("dim_words", words), ("dim_artists", artists), ("dim_genres", genres), ("dim_songs", songs)
-    ):
-        stages.refresh_dimension(wh, b, dim, change, metrics)
+    stages.run_parallel(
+        {
+            dim: (lambda d=dim, c=change: stages.refresh_dimension(wh, b, d, c, metrics))
+            for dim, change in (
+                ("dim_words", words), ("dim_artists", artists), ("dim_genres", genres), ("dim_songs", songs)
+            )
+        }
+    )
     stages.refresh_fact(wh, b, songs, lyrics, metrics)
     write_log(wh, b, metrics)
     return "applied"

@@ -13,8 +13,11 @@ directories, so a rerun of batch N repeats exactly the same work.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +50,18 @@ class Metrics:
         self.rows[table] = [int(inserted), int(updated), int(deleted), int(rejected)]
 
 
+T = TypeVar("T")
+
+
+def run_parallel(tasks: dict[str, Callable[[], T]]) -> dict[str, T]:
+    """Run independent table writes as concurrent Spark jobs (one driver thread each)."""
+    if len(tasks) <= 1:
+        return {k: f() for k, f in tasks.items()}
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {k: pool.submit(f) for k, f in tasks.items()}
+        return {k: fut.result() for k, fut in futures.items()}
+
+
 def _any(conds):
     return reduce(lambda a, b: a | b, conds)
 
@@ -70,23 +85,26 @@ def load_raw(wh: Warehouse, inp: BatchInput, strict: bool = False, metrics: Metr
     ``strict``, such a row in any other feed aborts that feed's load; otherwise it
     is left for staging to reject.  Returns ``{feed: (loaded, rejected)}``.
     """
-    out = {}
-    rejects = []
-    for feed, df in inp.feeds.items():
-        if df is None:
-            continue
+    def load_one(feed: str, df: DataFrame):
         cols = FEED_COLUMNS[feed]
         cleaned = clean_feed(df, feed)
         bad = too_long_rows(cleaned, cols)
+        rejected = None
         if feed == "songs":
-            rejects.append(_reject_rows(cleaned.where(bad), feed, F.lit("too_long"), cols))
+            rejected = _reject_rows(cleaned.where(bad), feed, F.lit("too_long"), cols)
             good = cleaned.where(~bad)
         else:
             if strict and not cleaned.where(bad).isEmpty():
                 raise FeedAborted(f"{feed}: a value exceeds the column width; the load is aborted")
             good = cleaned
         written = wh.replace(good, SRC_TABLES[feed])
-        out[feed] = [written.count(), 0]
+        return written.count(), rejected
+
+    done = run_parallel(
+        {feed: (lambda f=feed, d=df: load_one(f, d)) for feed, df in inp.feeds.items() if df is not None}
+    )
+    out = {feed: [n, 0] for feed, (n, _) in done.items()}
+    rejects = [r for _, r in done.values() if r is not None]
     if rejects:
         rej = wh.replace(reduce(DataFrame.unionByName, rejects), "src_rejects")
         out["songs"][1] = rej.count()
@@ -161,21 +179,23 @@ def stage(wh: Warehouse, inp: BatchInput, metrics: Metrics | None = None) -> dic
     same partition.  Returns ``{feed: (inserted, rejected)}``.
     """
     b = inp.batch_id
-    out = {}
-    rejects = []
     load_rejects = wh.current("src_rejects")
-    for feed, df in inp.feeds.items():
-        if df is None:
-            continue
+
+    def stage_one(feed: str):
         cleaned = wh.current(SRC_TABLES[feed])
         kept, rejected = prepare_feed(cleaned, feed)
         if feed == "songs":
             rejected = rejected.unionByName(load_rejects.where(F.col("feed") == F.lit("songs")))
-        rejects.append(rejected)
         table = STG_TABLES[feed]
         before = wh.history(table).where(F.col("batch_id") < F.lit(b))
         written = wh.write_batch(stage_rows(kept, before, feed, inp.loaded_at), table, b)
-        out[feed] = [written.count(), 0]
+        return written.count(), rejected
+
+    done = run_parallel(
+        {feed: (lambda f=feed: stage_one(f)) for feed, df in inp.feeds.items() if df is not None}
+    )
+    out = {feed: [n, 0] for feed, (n, _) in done.items()}
+    rejects = [r for _, r in done.values()]
     if rejects:
         rej = wh.write_batch(reduce(DataFrame.unionByName, rejects), "stg_rejects", b)
         for feed, n in rej.groupBy("feed").count().collect():
