@@ -8,10 +8,13 @@ recorded as A then B, because the return to A equals a version already held.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lyricstar.session import ensure_checkpoint_dir
+
 
 def audit_columns(rows: DataFrame, insert_dt: Column, insert_by: str = "System") -> DataFrame:
     """Stamp rows with the load time and loading user."""
@@ -78,17 +81,43 @@ def validity_intervals(
     valid_from: str = "valid_from",
     valid_to: str = "valid_to",
     is_current: str = "is_current",
+    num_partitions: int | None = None,
 ) -> DataFrame:
     """Derive SCD type 2 ranges from version start times.
 
     ``valid_to`` is the smallest start time of the same key that is greater than
     the row's own; rows of one key with equal start times share both values.
-    The successor is computed over the distinct (key, start) pairs, which are
-    far fewer than the rows, and joined back on those pairs.
+
+    The successor is found without gathering a key in one task: the distinct
+    (key, start) pairs are range-partitioned on (key, start), so a key holding
+    a large share of the rows spans several partitions; ``lead`` runs within
+    each partition, and a partition's last pair takes its successor from the
+    next non-empty partition's first pair, read from a table of one row per
+    partition.  The ranged pairs are checkpointed so both uses see the same
+    partitioning.
     """
+    spark = history.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     starts = history.select(*keys, start_col).where(F.col(start_col).isNotNull()).distinct()
-    w = Window.partitionBy(*keys).orderBy(start_col)
-    bounds = starts.withColumn(valid_to, F.lead(start_col).over(w))
+    ranged = (
+        starts.repartitionByRange(max(1, n), *keys, start_col)
+        .withColumn("_pid", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    within = Window.partitionBy("_pid", *keys).orderBy(start_col)
+    with_next = ranged.withColumn("_next", F.lead(start_col).over(within))
+    pair = F.struct(*[F.col(k) for k in keys], F.col(start_col).alias("_t"))
+    edges = ranged.groupBy("_pid").agg(F.min(pair).alias("_first"), F.max(pair).alias("_last"))
+    # One row per non-empty partition: ordering them in one task is bounded.
+    edges = edges.withColumn("_following", F.lead("_first").over(Window.orderBy("_pid")))
+    joined = with_next.join(F.broadcast(edges.select("_pid", "_last", "_following")), "_pid")
+    same_key = reduce(lambda a, b: a & b, [F.col(f"_following.{k}") == F.col(k) for k in keys])
+    carried = F.when(
+        F.col("_next").isNull() & (pair == F.col("_last")) & F.col("_following").isNotNull() & same_key,
+        F.col("_following._t"),
+    )
+    bounds = joined.select(*keys, start_col, F.coalesce("_next", carried).alias(valid_to))
     out = history.join(bounds, on=[*keys, start_col], how="inner")
     return (
         out.withColumn(valid_from, F.col(start_col))

@@ -76,3 +76,14 @@ def test_surrogate_keys_unique_dense_and_above_start(spark):
     assert sorted(got) == list(range(42, 1042))
     again = {r.code: r.id for r in assign_surrogate_keys(codes, "code", "id", 41, num_partitions=7).collect()}
     assert again == {r.code: r.id for r in ids.collect()}
+
+
+def test_validity_intervals_with_a_hot_key_split_over_partitions(spark):
+    hot = [(i, "hot", (i // 2) * 10) for i in range(400)]
+    cold = [(1000 + i, f"k{i}", 7) for i in range(30)]
+    df = spark.createDataFrame(hot + cold, "id int, k string, t long")
+    out = {r.id: (r.valid_to, r.is_current) for r in validity_intervals(df, ["k"], "t", num_partitions=9).collect()}
+    for i, _, t in hot:
+        last = t == 1990
+        assert out[i] == ((None, True) if last else (t + 10, False))
+    assert all(out[i] == (None, True) for i, _, _ in cold)
