@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lyricstar.llm.common import column, read_table, store, text_groups
@@ -23,8 +23,10 @@ from lyricstar.llm.word_hashes import NOT_SPACE, hash_runs, hash_words, mix
 SHINGLE_WORDS = 5
 #: Per cent of the union that the intersection must hold.
 SIMILARITY = 75
-#: At a similarity of 0.75, a pair shares no band with a chance of 0.684 ** 32, 1 in 190,000.
-BANDS = 32
+#: A pair with a similarity of 0.75 shares 15 of these bands on average, and fewer than
+#: SHARED_BANDS with a chance of 1 in 300,000; most pairs under 0.5 share fewer.
+BANDS = 48
+SHARED_BANDS = 3
 
 
 def _shingle_sets(texts: list[bytes]) -> Iterator[np.ndarray]:
@@ -106,8 +108,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Documents with equal sets are taken together first, so that any number of
     copies costs one comparison. In each band, every document is compared with
-    the smallest id there. Where a band then still holds documents of several
-    components, those of different components are compared with each other.
+    that one there which shares the most bands with others. Where a band then
+    still holds documents of several components, those of different components
+    that share SHARED_BANDS bands are compared with each other.
 
     A null text is empty, and an empty text is linked with nothing. Rows that
     share an id are one node: each keeps its own set and the links hold for
@@ -123,20 +126,25 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.col("id").alias("a"), F.col("first_id").alias("b")
     )
 
-    # One row for each band of each distinct set.
+    # One row for each band of each distinct set, of those bands that several sets share.
     firsts = filled.groupBy("set_1", "set_2").agg(F.min(F.struct("id", "n_shingles", "bands")).alias("d"))
     members = firsts.select("d.id", F.col("d.n_shingles").alias("n"), F.explode("d.bands").alias("band"))
-    shared = members.groupBy("band").agg(
-        F.min(F.struct("id", "n")).alias("first"), F.count("*").alias("size")
-    ).where("size > 1")
-    members = store(members.join(shared, "band"))  # small: most bands hold one document
+    members = store(
+        members.join(members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1"), "band")
+    )
 
-    def lengths_fit(n, m):
+    def lengths_fit(n: Column, m: Column) -> Column:
         return 100 * F.least(n, m) >= SIMILARITY * F.greatest(n, m)
 
+    # An original is more like its edited copies than these are like each other, and so shares more bands.
+    central = members.groupBy("id").agg(F.sum("size").alias("weight"))
+    middle = members.join(central, "id").groupBy("band").agg(
+        F.max(F.struct("weight", (-F.col("id")).alias("order"), "id", "n")).alias("m")
+    )
     pairs = store(
-        members.where((F.col("id") != F.col("first.id")) & lengths_fit(F.col("n"), F.col("first.n")))
-        .select(F.col("id").alias("a"), F.col("first.id").alias("b"))
+        members.join(middle, "band")
+        .where((F.col("id") != F.col("m.id")) & lengths_fit(F.col("n"), F.col("m.n")))
+        .select(F.greatest("id", "m.id").alias("a"), F.least("id", "m.id").alias("b"))
         .distinct()
     )
     links = store(_confirmed(pairs, docs))
@@ -149,18 +157,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     mixed = placed.groupBy("band").agg(
         F.min("component").alias("lowest"), F.max("component").alias("highest")
     ).where("lowest < highest")
-    placed = store(placed.join(mixed.select("band"), "band"))
-    left, right = placed.alias("l"), placed.alias("r")
-    rest = (
-        left.join(
-            right,
-            (F.col("l.band") == F.col("r.band")) & (F.col("l.component") < F.col("r.component"))
-            & lengths_fit(F.col("l.n"), F.col("r.n")),
-        )
-        .select(F.greatest("l.id", "r.id").alias("a"), F.least("l.id", "r.id").alias("b"))
-        .distinct()
-        .join(pairs, ["a", "b"], "left_anti")
+    placed = store(
+        placed.join(mixed.select("band"), "band").join(firsts.select("d.id", "d.bands"), "id")
     )
+    left, right = placed.alias("l"), placed.alias("r")
+    common = F.array_intersect("l.bands", "r.bands")
+    rest = left.join(
+        right,
+        (F.col("l.band") == F.col("r.band")) & (F.col("l.component") < F.col("r.component"))
+        & lengths_fit(F.col("l.n"), F.col("r.n"))
+        & (F.size(common) >= SHARED_BANDS) & (F.array_min(common) == F.col("l.band")),  # so each pair comes once
+    ).select(F.greatest("l.id", "r.id").alias("a"), F.least("l.id", "r.id").alias("b")).join(pairs, ["a", "b"], "left_anti")
     links = links.unionByName(_confirmed(store(rest), docs)).unionByName(copies)
 
     return (
@@ -187,7 +194,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     """
     dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct()
     rest = docs.join(dropped, "doc_id", "left_anti")
-    repeated = docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
+    repeated = store(docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"))
+    if repeated.isEmpty():  # as a rule; this saves dealing out all texts again
+        return rest
     return rest.join(repeated, "doc_id", "left_anti").unionByName(
         rest.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     )
