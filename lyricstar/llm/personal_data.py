@@ -97,14 +97,14 @@ def disclosing_terms(found: DataFrame) -> DataFrame:
     differ only if the words next to the entity do.
     """
     near = (
-        found.where(F.size("spans") > 0).select("text", F.explode("spans").alias("s"))
+        found.where(F.size("spans") > 0).select("id", "text", F.explode("spans").alias("s"))
         .select(
-            F.lower("s.value").alias("entity"),
+            "id", F.lower("s.value").alias("entity"),
             F.expr(f"substring(text, greatest(s.start - {NEIGHBOURHOOD}, 0) + 1, least(s.start, {NEIGHBOURHOOD}))").alias("before"),
             F.expr(f"substring(text, s.end + 1, {NEIGHBOURHOOD})").alias("after"),
         )
         .select(
-            "entity",
+            "id", "entity",
             F.xxhash64(F.regexp_extract("before", r"(\S+\s+\S+)\s*$", 1), F.regexp_extract("after", r"^\s*(\S+\s+\S+)", 1)).alias("place"),
             _words(F.regexp_replace(  # without words cut at the edges and without other entities
                 F.concat_ws(" ", F.regexp_replace("before", r"^\S*", ""), F.regexp_replace("after", r"\S*$", "")),
@@ -112,24 +112,29 @@ def disclosing_terms(found: DataFrame) -> DataFrame:
             )).alias("terms"),
         )
     )
+    near = store(near)
+    total = found.agg(F.count("*").alias("n"))
+    information = F.log(F.col("n") / F.col("n_entity"))
+    mutual = F.log(F.col("n_both") * F.col("n") / (F.col("n_entity") * F.col("n_term")))
     entities = near.groupBy("entity").agg(F.countDistinct("place").alias("n_entity")).where(F.col("n_entity") >= SUPPORT)
-    pairs = store(
+    pairs = (
         near.join(entities, "entity").select("entity", "n_entity", "place", F.explode("terms").alias("term"))
         .groupBy("entity", "n_entity", "term").agg(F.countDistinct("place").alias("n_both"))
         .where(F.col("n_both") >= SUPPORT)
     )
+    # A word is at least as frequent as it is near entities. That rules out most words before all texts are counted.
+    least = near.select("id", F.explode("terms").alias("term")).groupBy("term").agg(F.countDistinct("id").alias("n_term"))
+    pairs = store(
+        pairs.join(least, "term").crossJoin(F.broadcast(total))  # one row
+        .where((F.col("n") > F.col("n_entity")) & (mutual / information >= DISCLOSURE)).drop("n_term")
+    )
     frequency = (
         found.select(F.explode(_words(F.col("text"))).alias("term"))
         .join(pairs.select("term").distinct(), "term", "left_semi")
         .groupBy("term").agg(F.count("*").alias("n_term"))
     )
-    total = found.agg(F.count("*").alias("n"))
-    information = F.log(F.col("n") / F.col("n_entity"))
-    mutual = F.log(F.col("n_both") * F.col("n") / (F.col("n_entity") * F.col("n_term")))
     return (
-        pairs.join(frequency, "term").crossJoin(F.broadcast(total))  # one row
-        .where("n > n_entity")
-        .groupBy("term").agg(F.max(mutual / information).alias("disclosure"))
+        pairs.join(frequency, "term").groupBy("term").agg(F.max(mutual / information).alias("disclosure"))
         .where(F.col("disclosure") >= DISCLOSURE)
     )
 
