@@ -6,7 +6,6 @@ from lyricstar.functions.text import (
     count_value,
     epoch_micros,
     is_too_long,
-    null_default,
     upper_code,
     MAX_TEXT_LENGTH,
 )
@@ -17,7 +16,6 @@ __all__ = [
     "count_value",
     "epoch_micros",
     "is_too_long",
-    "null_default",
     "upper_code",
     "MAX_TEXT_LENGTH",
 ]

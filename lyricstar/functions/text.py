@@ -16,8 +16,8 @@ MAX_TEXT_LENGTH = 255
 _TRIM_CHARS = " \t"
 
 # A count is an optional sign and digits, optionally followed by a point and digits.
-_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-_DECIMAL_PATTERN = r"^[+-]?[0-9]+\.[0-9]+$"
+_INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+_DECIMAL_PATTERN = r"^[+-]?[0-9]+\.[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -40,11 +40,6 @@ def is_too_long(c: Column | str) -> Column:
     return F.coalesce(F.length(_col(c)) > F.lit(MAX_TEXT_LENGTH), F.lit(False))
 
 
-def null_default(c: Column | str, default: int = -1) -> Column:
-    """Missing surrogate id falls back to the unknown member."""
-    return F.coalesce(_col(c), F.lit(default).cast("bigint"))
-
-
 def epoch_micros(c: Column | str, zoneless: bool = True) -> Column:
     """Microseconds since 1970-01-01 as a bigint, an order-preserving numeric key.
 

@@ -21,8 +21,3 @@ def canonicalize_names(
         .groupBy(code_out)
         .agg(F.min("_name").alias(name_out), F.count_distinct("_name").alias("spellings"))
     )
-
-
-def sum_at_grain(rows: DataFrame, grain: Sequence[str], value: str, out: str) -> DataFrame:
-    """Sum ``value`` at the given grain (partial sums combine map-side)."""
-    return rows.groupBy(*grain).agg(F.sum(value).cast("bigint").alias(out))

@@ -32,17 +32,6 @@ def append_unseen(batch_rows: DataFrame, history: DataFrame, cols: Sequence[str]
     return batch_rows.join(history.select(*cols), on=list(cols), how="left_anti")
 
 
-def delta_since(history: DataFrame, after_batch: int, upto_batch: int | None = None) -> DataFrame:
-    """History rows appended after ``after_batch`` (and up to ``upto_batch``).
-
-    The filter is on the partition column, so only the delta's directories are read.
-    """
-    cond = F.col("batch_id") > F.lit(after_batch)
-    if upto_batch is not None:
-        cond = cond & (F.col("batch_id") <= F.lit(upto_batch))
-    return history.where(cond)
-
-
 def _descending_key(c: Column | str) -> Column:
     col = F.col(c) if isinstance(c, str) else c
     return -col

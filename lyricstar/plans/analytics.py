@@ -22,13 +22,16 @@ def _code_or_null(id_col: str, code_col: str) -> F.Column:
     return F.when(F.col(id_col) == F.lit(UNKNOWN_ID), F.lit(None).cast("string")).otherwise(F.col(code_col))
 
 
-def fact_with_codes(wh: Warehouse, b: int) -> DataFrame:
+def fact_with_codes(wh: Warehouse, b: int, known_genres: bool = False) -> DataFrame:
     """The fact after batch ``b`` with ids replaced by natural codes.
 
     Columns: song_code, artist_code, genre_code (null for the unknown genre),
-    word_code, word_count.
+    word_code, word_count. With ``known_genres``, rows of the unknown genre are
+    left out when the fact is read.
     """
     fact = wh.snapshot("fct_lyrics_word_counts", b)
+    if known_genres:
+        fact = fact.where(F.col("genre_id") != F.lit(UNKNOWN_ID))
     songs = wh.snapshot("dim_songs", b).select("song_id", "song_code")
     artists = wh.snapshot("dim_artists", b).select("artist_id", "artist_code")
     genres = wh.snapshot("dim_genres", b).select("genre_id", "genre_code")
@@ -105,6 +108,28 @@ def lyrics_with_codes(wh: Warehouse, b: int) -> DataFrame:
 
 # dashboard aggregations ---------------------------------------------------------
 
+def fact_word_totals(wh: Warehouse, b: int, by: str | None = None) -> DataFrame:
+    """``word_totals`` over fact rows of known genres, overall or per ``by`` ("genre" or "artist").
+
+    The fact is filtered and aggregated by ids, so that names are joined to the
+    totals and not to every fact row.
+    """
+    ids = ["word_id"] + ([f"{by}_id"] if by else [])
+    totals = (
+        wh.snapshot("fct_lyrics_word_counts", b)
+        .where(F.col("genre_id") != F.lit(UNKNOWN_ID))
+        .groupBy(*ids)
+        .agg(F.sum("word_count").cast("bigint").alias("total"), F.count(F.lit(1)).alias("songs"))
+        .join(wh.snapshot("dim_words", b).select("word_id", "word_code"), "word_id")
+    )
+    if by is None:
+        return totals.select("word_code", "total", "songs")
+    names = wh.snapshot(f"dim_{by}s", b).select(f"{by}_id", f"{by}_code")
+    return totals.join(names, f"{by}_id").select(
+        _code_or_null(f"{by}_id", f"{by}_code").alias(f"{by}_code"), "word_code", "total", "songs"
+    )
+
+
 def word_totals(resolved: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Total occurrences and song count of each word, overall or per ``by``.
 
@@ -117,14 +142,13 @@ def word_totals(resolved: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def top_words(resolved: DataFrame, words: DataFrame, k: int = 20) -> DataFrame:
+def top_words(totals: DataFrame, words: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` words with the largest totals (ties by code), ranked, with their names.
 
     ``orderBy().limit(k)`` runs as a distributed top-k; only ``k`` rows reach the
     final ranking.
     """
-    totals = resolved.groupBy("word_code").agg(F.sum("word_count").cast("bigint").alias("total"))
-    top = totals.orderBy(F.desc("total"), F.asc("word_code")).limit(k)
+    top = totals.select("word_code", "total").orderBy(F.desc("total"), F.asc("word_code")).limit(k)
     ranked = top.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.desc("total"), F.asc("word_code"))).cast("bigint")
     )

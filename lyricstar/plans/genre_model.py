@@ -31,6 +31,7 @@ class GenreModel:
 
 def train(rows: DataFrame, alpha: float = 1.0) -> GenreModel:
     """Fit on labelled rows ``(song_code, genre_code, word_code, word_count)``."""
+    rows = rows.withColumn("word_count", F.greatest("word_count", F.lit(0)))  # dirty feeds hold negative counts
     songs = rows.select("song_code", "genre_code").distinct()
     n_songs = songs.groupBy("genre_code").agg(F.count(F.lit(1)).alias("n_songs"))
     per_word = rows.groupBy("genre_code", "word_code").agg(F.sum("word_count").alias("n_gw"))
@@ -55,7 +56,11 @@ def train(rows: DataFrame, alpha: float = 1.0) -> GenreModel:
 
 
 def predict(model: GenreModel, rows: DataFrame) -> DataFrame:
-    """Best genre for each song of ``rows`` ``(song_code, word_code, word_count)``."""
+    """Best genre for each song of ``rows`` ``(song_code, word_code, word_count)``.
+
+    A song without a single known word gets the most common genre.
+    """
+    rows = rows.withColumn("word_count", F.greatest("word_count", F.lit(0)))
     known = rows.join(model.vocabulary, "word_code", "left_semi")
     lengths = known.groupBy("song_code").agg(F.sum("word_count").alias("length"))
     evidence = (
@@ -71,4 +76,12 @@ def predict(model: GenreModel, rows: DataFrame) -> DataFrame:
     best = scored.groupBy("song_code").agg(
         F.min(F.struct((-F.col("score")).alias("neg"), F.col("genre_code").alias("g"))).alias("_b")
     )
-    return best.select("song_code", F.col("_b.g").alias("predicted_genre"))
+    common = model.genre_params.agg(
+        F.min(F.struct((-F.col("log_prior")).alias("neg"), F.col("genre_code").alias("g"))).alias("_c")
+    )
+    return (
+        rows.select("song_code").distinct()
+        .join(best, "song_code", "left")
+        .join(F.broadcast(common), how="left")  # one row
+        .select("song_code", F.coalesce("_b.g", "_c.g").alias("predicted_genre"))
+    )

@@ -70,18 +70,6 @@ def _split_with_batch(cleaned: DataFrame, feed: str) -> tuple[DataFrame, DataFra
     return kept, cleaned.where(bad)
 
 
-def staged_closed_form(feed_rows: DataFrame, feed: str, upto: int | None = None) -> DataFrame:
-    """The rows staging would append over all batches, as one query (keys plus batch_id)."""
-    cols = FEED_COLUMNS[feed]
-    if upto is not None:
-        feed_rows = feed_rows.where(F.col("batch_id") <= F.lit(upto))
-    cleaned = feed_rows.select("batch_id", *[clean_text(c).alias(c) for c in cols])
-    kept, _ = _split_with_batch(cleaned, feed)
-    keys = HISTORY_KEYS[feed]
-    first = kept.groupBy(*keys).agg(F.min("batch_id").alias("_first"))
-    return kept.join(first, keys).where(F.col("batch_id") == F.col("_first")).drop("_first")
-
-
 def validate_counts(lyric_rows: DataFrame) -> DataFrame:
     """Each distinct count text with its class, typed value and row count."""
     texts = lyric_rows.groupBy(F.col("count").alias("count_text")).agg(F.count(F.lit(1)).alias("n"))

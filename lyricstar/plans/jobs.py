@@ -26,7 +26,6 @@ from lyricstar.plans import history_views as H
 from lyricstar.plans.runner import (
     BatchInterrupted,
     batch_input,
-    init_warehouse as init_tables,
     run_batch,
     run_batches,
 )
@@ -71,17 +70,14 @@ def _fact(spark, data_dir, b=LAST_ROW_BATCH) -> DataFrame:
 
 
 def _resolved(spark, data_dir, b=LAST_ROW_BATCH) -> DataFrame:
-    return A.resolved_fact_view(_fact(spark, data_dir, b))
+    return A.resolved_fact_view(A.fact_with_codes(warehouse(spark, data_dir, b), b, known_genres=True))
 
 
-# layers and staging ---------------------------------------------------------------
+def _totals(spark, data_dir, by, b=LAST_ROW_BATCH) -> DataFrame:
+    return A.fact_word_totals(warehouse(spark, data_dir, b), b, by)
 
-def init_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the layered tables in a fresh warehouse and seed unknown members."""
-    read_table(spark, data_dir, "load_batches")  # the warehouse is created for this feed set
-    root = scratch(spark, "init", data_dir)
-    return init_tables(Warehouse(spark, root))
 
+# layers and staging ---------------------------------------------------------------
 
 def load_raw_tables(spark: SparkSession, data_dir: str, batch_id: int = LAST_ROW_BATCH) -> DataFrame:
     """Full-refresh the four raw tables from one batch; report loaded and skipped rows."""
@@ -462,25 +458,25 @@ def reconcile_fact_with_history(spark: SparkSession, data_dir: str) -> DataFrame
 
 def top_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     wh = warehouse(spark, data_dir, 3)
-    return A.top_words(A.resolved_fact_view(A.fact_with_codes(wh, 3)), A.entity_codes(wh, "t_words", 3), k)
+    return A.top_words(A.fact_word_totals(wh, 3), A.entity_codes(wh, "t_words", 3), k)
 
 
 def word_totals_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.word_totals(_resolved(spark, data_dir), ["genre_code"])
+    return _totals(spark, data_dir, "genre")
 
 
 def word_totals_by_artist(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.word_totals(_resolved(spark, data_dir), ["artist_code"]).select(
+    return _totals(spark, data_dir, "artist").select(
         "artist_code", "word_code", "total", "songs"
     )
 
 
 def top_words_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.top_words_per_genre(A.word_totals(_resolved(spark, data_dir), ["genre_code"]), 10)
+    return A.top_words_per_genre(_totals(spark, data_dir, "genre"), 10)
 
 
 def genre_word_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.genre_word_share(A.word_totals(_resolved(spark, data_dir), ["genre_code"]))
+    return A.genre_word_share(_totals(spark, data_dir, "genre"))
 
 
 def artist_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -169,7 +169,7 @@ HISTORY_KEYS = {
 def stage_rows(kept: DataFrame, history_before: DataFrame, feed: str, loaded_at) -> DataFrame:
     """The kept rows of a batch not yet in history, with audit columns."""
     new = append_unseen(kept, history_before, HISTORY_KEYS[feed])
-    return audit_columns(new, F.lit(loaded_at).cast("timestamp_ntz"))
+    return audit_columns(new, F.lit(str(loaded_at)).cast("timestamp_ntz"))
 
 
 def stage(wh: Warehouse, inp: BatchInput, metrics: Metrics | None = None) -> dict:
@@ -404,6 +404,8 @@ def normalize_lyrics(wh: Warehouse, b: int, metrics=None) -> DataFrame | None:
     )
     keys = ["song_id", "word_id"]
     source = wh.write_batch(resolved, "t_lyrics_changes", b)
+    if source.isEmpty():
+        return None  # the table stays as it is
     prev = wh.snapshot("t_lyrics", b - 1)
     wh.write_batch(upsert(prev, source, keys), "t_lyrics", b)
     if metrics is not None:
@@ -475,6 +477,8 @@ def refresh_fact(
         "song_id", "artist_id", "genre_id", "word_id", F.col("count").alias("word_count")
     )
     after = wh.write_batch(after, "fct_lyrics_word_counts_changes", b)
+    if after.isEmpty():
+        return None
     prev = wh.snapshot("fct_lyrics_word_counts", b - 1)
     fact = prev.join(after.select(*FACT_KEYS), FACT_KEYS, "left_anti").unionByName(after)
     written = wh.write_batch(fact, "fct_lyrics_word_counts", b)

@@ -50,7 +50,10 @@ class LoadBatch:
 
 def load_batches(spark: SparkSession, data_dir: str) -> list[LoadBatch]:
     """The load batches in order (one row per batch; a handful of rows)."""
-    rows = read_table(spark, data_dir, "load_batches").orderBy("batch_id").collect()
+    table = read_table(spark, data_dir, "load_batches").orderBy("batch_id")
+    # Wall-clock times of the session; a timestamp would arrive in this machine's time zone.
+    times = {c: F.col(c).cast("timestamp_ntz") for c in ("snapshot_at", "loaded_at")}
+    rows = table.withColumns(times).collect()
     return [
         LoadBatch(int(r.batch_id), r.snapshot_at, r.loaded_at, tuple(r.feeds or ())) for r in rows
     ]

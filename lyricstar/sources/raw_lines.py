@@ -85,7 +85,7 @@ def convert_lines(lines: DataFrame, specs=DEFAULT_SPECS) -> DataFrame:
     feed = _spec_case(keep, base, lambda s: s.name)
     skip = _spec_case(keep, base, lambda s: s.skip_lines)
     sep = _spec_case(keep, base, lambda s: "\\Q" + s.sep + "\\E")
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     staged = lines.select(
         "file_name", "line_no", feed.alias("feed"), skip.alias("_skip"), sep.alias("_sep"),
         text.alias("_text"),

@@ -56,12 +56,15 @@ def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _chunks(archive: str, text: io.TextIOWrapper) -> Iterator[pd.DataFrame]:
     buf: list[str] = []
     start = 1
+    raw = ""
     for raw in text:
         buf.append(raw[:-1] if raw.endswith("\n") else raw)
         if len(buf) >= _CHUNK_LINES:
             yield _frame(archive, start, buf)
             start += len(buf)
             buf = []
+    if raw.endswith("\n"):  # the last line is blank
+        buf.append("")
     if buf:
         yield _frame(archive, start, buf)
 

@@ -70,7 +70,7 @@ def test_first_batch(warehouse):
     assert [r for r in fact if r[0] == "TR3"] == [("TR3", "QUILL", None, "the", 7)]
     for dim in ("dim_artists", "dim_genres", "dim_words", "dim_songs"):
         assert wh.snapshot(dim, 1).where("{}_id = -1".format(dim[4:-1] if dim != "dim_songs" else "song")).count() == 1
-    top = A.top_words(A.resolved_fact_view(A.fact_with_codes(wh, 1)), A.entity_codes(wh, "t_words", 1), 3)
+    top = A.top_words(A.fact_word_totals(wh, 1), A.entity_codes(wh, "t_words", 1), 3)
     assert [(r.word_code, r.total) for r in top.collect()] == [("the", 10), ("friend", 6), ("enemi", 1)]
     avg = A.avg_occurrence_zero_filled(A.resolved_fact_view(A.fact_with_codes(wh, 1)), ["friend", "enemi"])
     assert {(r.word_code, r.avg_count) for r in avg.collect()} == {("friend", 3.0), ("enemi", 0.5)}

@@ -72,7 +72,7 @@ def test_stream_with_restart_equals_batches(spark, uninterrupted, scratch):
 def test_dashboard_plans_have_no_cartesian_product_or_python(spark, uninterrupted):
     resolved = A.resolved_fact_view(A.fact_with_codes(uninterrupted, 3))
     for df in (
-        A.top_words(resolved, A.entity_codes(uninterrupted, "t_words", 3)),
+        A.top_words(A.word_totals(resolved), A.entity_codes(uninterrupted, "t_words", 3)),
         A.avg_occurrence_zero_filled(resolved, ["friend", "enemi"]),
         A.word_totals(resolved, ["genre_code"]),
         A.star_join(uninterrupted, 3),
