@@ -27,6 +27,9 @@ SIMILARITY = 75
 #: SHARED_BANDS with a chance of 1 in 300,000; most pairs under 0.5 share fewer.
 BANDS = 48
 SHARED_BANDS = 3
+#: Signature values in which a pair may differ: of 192, a pair with a similarity of 0.75 differs in 45
+#: on average, and in more than this with a chance of 1 in a million.
+DIFFERENT_VALUES = 76
 
 
 def _shingle_sets(texts: list[bytes]) -> Iterator[np.ndarray]:
@@ -40,38 +43,62 @@ def _shingle_sets(texts: list[bytes]) -> Iterator[np.ndarray]:
             yield hash_runs(words[begin:end], end - begin) if end > begin else runs[:0]
 
 
-def band_keys(shingles: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
-    """One key per band, from the minimum and maximum of two permutations each."""
+def signature(shingles: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
+    """The minimum and the maximum of the shingles under each permutation, mixed: two rows."""
     low = np.full(len(multipliers), np.iinfo(np.uint64).max, np.uint64)
     high = np.zeros(len(multipliers), np.uint64)
     for k in range(0, len(shingles), 4096):
         hashed = shingles[k : k + 4096, None] * multipliers
         np.minimum(low, hashed.min(axis=0), out=low)
         np.maximum(high, hashed.max(axis=0), out=high)
-    values = mix(low) + np.uint64(3) * mix(high)
-    return mix(mix(values[0::2]) + values[1::2] + np.arange(len(values) // 2, dtype=np.uint64))
+    return mix(np.stack([low, high]))
+
+
+def band_keys(values: np.ndarray) -> np.ndarray:
+    """One key per band, from the values of two permutations each."""
+    both = values[0] + np.uint64(3) * values[1]
+    return mix(mix(both[0::2]) + both[1::2] + np.arange(len(both) // 2, dtype=np.uint64))
+
+
+def sketch(values: np.ndarray) -> np.ndarray:
+    """Four bits of every signature value, sixteen values to an integer."""
+    return ((values.reshape(-1, 16) >> np.uint64(60)) << np.arange(0, 64, 4, dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
+
+
+def _different_values(left: str, right: str) -> Column:
+    """In how many of their signature values two sketches differ."""
+
+    def differ(a: Column, b: Column) -> Column:
+        bits = a.bitwiseXOR(b)  # four bits a value, of which the last then tells whether any is set
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
+        return F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
+
+    return F.aggregate(F.zip_with(left, right, differ), F.lit(0), lambda total, n: total + n)
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """(id, n_shingles, set_1, set_2, bands) of ``docs`` (id, text); equal sets have equal set_1 and set_2."""
+    """(id, n_shingles, set_1, set_2, bands, sketch) of ``docs`` (id, text); equal sets have equal set_1 and set_2."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         multipliers = mix(np.arange(1, 2 * BANDS + 1, dtype=np.uint64)) | np.uint64(1)
         for batch, texts in text_groups(batches):
-            counts, prints, bands = [], [], []
+            counts, prints, bands, sketches = [], [], [], []
             for s in _shingle_sets(texts):
                 counts.append(len(s))
                 prints.append((mix(s).sum(dtype=np.uint64), mix(s ^ np.uint64(0x5555)).sum(dtype=np.uint64)))
-                bands.append(band_keys(s, multipliers).view(np.int64) if len(s) else None)
+                values = signature(s, multipliers)
+                bands.append(band_keys(values).view(np.int64) if len(s) else None)
+                sketches.append(sketch(values).view(np.int64) if len(s) else None)
             both = np.array(prints, np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(counts, pa.int64()), pa.array(both[:, 0]), pa.array(both[:, 1]),
-                 pa.array(bands, pa.list_(pa.int64()))],
-                ["id", "n_shingles", "set_1", "set_2", "bands"],
+                 pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],
+                ["id", "n_shingles", "set_1", "set_2", "bands", "sketch"],
             )
 
     return docs.select("id", "text").mapInArrow(
-        sign, "id long, n_shingles long, set_1 long, set_2 long, bands array<long>"
+        sign, "id long, n_shingles long, set_1 long, set_2 long, bands array<long>, sketch array<long>"
     )
 
 
@@ -110,7 +137,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     copies costs one comparison. In each band, every document is compared with
     that one there which shares the most bands with others. Where a band then
     still holds documents of several components, those of different components
-    that share SHARED_BANDS bands are compared with each other.
+    that share SHARED_BANDS bands are compared with each other: first by their
+    signatures, and on their full sets if those differ in few values.
 
     A null text is empty, and an empty text is linked with nothing. Rows that
     share an id are one node: each keeps its own set and the links hold for
@@ -127,7 +155,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
 
     # One row for each band of each distinct set, of those bands that several sets share.
-    firsts = filled.groupBy("set_1", "set_2").agg(F.min(F.struct("id", "n_shingles", "bands")).alias("d"))
+    firsts = filled.groupBy("set_1", "set_2").agg(F.min(F.struct("id", "n_shingles", "bands", "sketch")).alias("d"))
     members = firsts.select("d.id", F.col("d.n_shingles").alias("n"), F.explode("d.bands").alias("band"))
     members = store(
         members.join(members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1"), "band")
@@ -158,7 +186,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.min("component").alias("lowest"), F.max("component").alias("highest")
     ).where("lowest < highest")
     placed = store(
-        placed.join(mixed.select("band"), "band").join(firsts.select("d.id", "d.bands"), "id")
+        placed.join(mixed.select("band"), "band").join(firsts.select("d.id", "d.bands", "d.sketch"), "id")
     )
     left, right = placed.alias("l"), placed.alias("r")
     common = F.array_intersect("l.bands", "r.bands")
@@ -166,7 +194,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         right,
         (F.col("l.band") == F.col("r.band")) & (F.col("l.component") < F.col("r.component"))
         & lengths_fit(F.col("l.n"), F.col("r.n"))
-        & (F.size(common) >= SHARED_BANDS) & (F.array_min(common) == F.col("l.band")),  # so each pair comes once
+        & (F.size(common) >= SHARED_BANDS) & (F.array_min(common) == F.col("l.band"))  # so each pair comes once
+        & (_different_values("l.sketch", "r.sketch") <= DIFFERENT_VALUES),
     ).select(F.greatest("l.id", "r.id").alias("a"), F.least("l.id", "r.id").alias("b")).join(pairs, ["a", "b"], "left_anti")
     links = links.unionByName(_confirmed(store(rest), docs)).unionByName(copies)
 
