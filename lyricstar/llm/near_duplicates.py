@@ -23,13 +23,10 @@ from lyricstar.llm.word_hashes import NOT_SPACE, hash_runs, hash_words, mix
 SHINGLE_WORDS = 5
 #: Per cent of the union that the intersection must hold.
 SIMILARITY = 75
-#: A pair with a similarity of 0.75 shares 15 of these bands on average, and fewer than
-#: SHARED_BANDS with a chance of 1 in 300,000; most pairs under 0.5 share fewer.
+#: A pair with a similarity of 0.75 shares 15 of these bands on average.
 BANDS = 48
-SHARED_BANDS = 3
-#: Signature values in which a pair may differ: of 192, a pair with a similarity of 0.75 differs in 45
-#: on average, and in more than this with a chance of 1 in a million.
-DIFFERENT_VALUES = 76
+#: Shingles in one block of sets, on average; two blocks are compared at a time.
+BLOCK_SHINGLES = 100_000
 
 
 def _shingle_sets(texts: list[bytes]) -> Iterator[np.ndarray]:
@@ -43,62 +40,38 @@ def _shingle_sets(texts: list[bytes]) -> Iterator[np.ndarray]:
             yield hash_runs(words[begin:end], end - begin) if end > begin else runs[:0]
 
 
-def signature(shingles: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
-    """The minimum and the maximum of the shingles under each permutation, mixed: two rows."""
+def band_keys(shingles: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
+    """One key per band, from the minimum and maximum of two permutations each."""
     low = np.full(len(multipliers), np.iinfo(np.uint64).max, np.uint64)
     high = np.zeros(len(multipliers), np.uint64)
     for k in range(0, len(shingles), 4096):
         hashed = shingles[k : k + 4096, None] * multipliers
         np.minimum(low, hashed.min(axis=0), out=low)
         np.maximum(high, hashed.max(axis=0), out=high)
-    return mix(np.stack([low, high]))
-
-
-def band_keys(values: np.ndarray) -> np.ndarray:
-    """One key per band, from the values of two permutations each."""
-    both = values[0] + np.uint64(3) * values[1]
-    return mix(mix(both[0::2]) + both[1::2] + np.arange(len(both) // 2, dtype=np.uint64))
-
-
-def sketch(values: np.ndarray) -> np.ndarray:
-    """Four bits of every signature value, sixteen values to an integer."""
-    return ((values.reshape(-1, 16) >> np.uint64(60)) << np.arange(0, 64, 4, dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
-
-
-def _different_values(left: str, right: str) -> Column:
-    """In how many of their signature values two sketches differ."""
-
-    def differ(a: Column, b: Column) -> Column:
-        bits = a.bitwiseXOR(b)  # four bits a value, of which the last then tells whether any is set
-        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
-        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
-        return F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
-
-    return F.aggregate(F.zip_with(left, right, differ), F.lit(0), lambda total, n: total + n)
+    values = mix(low) + np.uint64(3) * mix(high)
+    return mix(mix(values[0::2]) + values[1::2] + np.arange(len(values) // 2, dtype=np.uint64))
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """(id, n_shingles, set_1, set_2, bands, sketch) of ``docs`` (id, text); equal sets have equal set_1 and set_2."""
+    """(id, n_shingles, set_1, set_2, bands) of ``docs`` (id, text); equal sets have equal set_1 and set_2."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         multipliers = mix(np.arange(1, 2 * BANDS + 1, dtype=np.uint64)) | np.uint64(1)
         for batch, texts in text_groups(batches):
-            counts, prints, bands, sketches = [], [], [], []
+            counts, prints, bands = [], [], []
             for s in _shingle_sets(texts):
                 counts.append(len(s))
                 prints.append((mix(s).sum(dtype=np.uint64), mix(s ^ np.uint64(0x5555)).sum(dtype=np.uint64)))
-                values = signature(s, multipliers)
-                bands.append(band_keys(values).view(np.int64) if len(s) else None)
-                sketches.append(sketch(values).view(np.int64) if len(s) else None)
+                bands.append(band_keys(s, multipliers).view(np.int64) if len(s) else None)
             both = np.array(prints, np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(counts, pa.int64()), pa.array(both[:, 0]), pa.array(both[:, 1]),
-                 pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],
-                ["id", "n_shingles", "set_1", "set_2", "bands", "sketch"],
+                 pa.array(bands, pa.list_(pa.int64()))],
+                ["id", "n_shingles", "set_1", "set_2", "bands"],
             )
 
     return docs.select("id", "text").mapInArrow(
-        sign, "id long, n_shingles long, set_1 long, set_2 long, bands array<long>, sketch array<long>"
+        sign, "id long, n_shingles long, set_1 long, set_2 long, bands array<long>"
     )
 
 
@@ -113,6 +86,47 @@ def _full_sets(docs: DataFrame) -> DataFrame:
     return docs.select("id", "text").mapInArrow(sets, "id long, shingles array<long>")
 
 
+def _common(x: np.ndarray, x_rows: np.ndarray, y: np.ndarray, y_rows: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    """How many values each set in x shares with each set in y, from values and the sets that hold them."""
+    order, other = np.argsort(x), np.argsort(y)
+    x, x_rows, y, y_rows = x[order], x_rows[order], y[other], y_rows[other]
+    values = np.intersect1d(x, y)
+    counts = np.zeros(shape)
+    for k in range(0, len(values), 2048):
+        part = values[k : k + 2048]
+        held = []
+        for z, rows, n in ((x, x_rows, shape[0]), (y, y_rows, shape[1])):
+            begin, end = np.searchsorted(z, part[0]), np.searchsorted(z, part[-1], side="right")
+            at = np.searchsorted(part, z[begin:end])
+            hit = part[at] == z[begin:end]
+            held.append(np.zeros((n, len(part)), np.float32))
+            held[-1][rows[begin:end][hit], at[hit]] = 1
+        counts += held[0] @ held[1].T
+    return counts
+
+
+def _links_between(blocks: DataFrame) -> DataFrame:
+    """Similar documents of different components in pairs of blocks (x, y): (a, b)."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                ids, components, sizes, values, rows = [], [], [], [], []
+                for block in (batch.column(c)[k].values for c in range(2)):
+                    sets = block.field("shingles")
+                    sizes.append(np.diff(sets.offsets.to_numpy()))
+                    values.append(sets.flatten().to_numpy())
+                    rows.append(np.repeat(np.arange(len(sets)), sizes[-1]))
+                    ids.append(block.field("id").to_numpy())
+                    components.append(block.field("component").to_numpy())
+                common = _common(values[0], rows[0], values[1], rows[1], (len(ids[0]), len(ids[1])))
+                union = sizes[0][:, None] + sizes[1] - common
+                x, y = np.nonzero((100 * common >= SIMILARITY * union) & (components[0][:, None] != components[1]))
+                yield pa.RecordBatch.from_arrays([pa.array(ids[0][x]), pa.array(ids[1][y])], ["a", "b"])
+
+    return blocks.select("x", "y").mapInArrow(compare, "a long, b long")
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, b) whose full shingle sets are similar enough."""
     wanted = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
@@ -136,9 +150,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Documents with equal sets are taken together first, so that any number of
     copies costs one comparison. In each band, every document is compared with
     that one there which shares the most bands with others. Where a band then
-    still holds documents of several components, those of different components
-    that share SHARED_BANDS bands are compared with each other: first by their
-    signatures, and on their full sets if those differ in few values.
+    still holds documents of several components, their full sets are compared
+    in blocks, so that only links become rows.
 
     A null text is empty, and an empty text is linked with nothing. Rows that
     share an id are one node: each keeps its own set and the links hold for
@@ -155,7 +168,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
 
     # One row for each band of each distinct set, of those bands that several sets share.
-    firsts = filled.groupBy("set_1", "set_2").agg(F.min(F.struct("id", "n_shingles", "bands", "sketch")).alias("d"))
+    firsts = filled.groupBy("set_1", "set_2").agg(F.min(F.struct("id", "n_shingles", "bands")).alias("d"))
     members = firsts.select("d.id", F.col("d.n_shingles").alias("n"), F.explode("d.bands").alias("band"))
     members = store(
         members.join(members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1"), "band")
@@ -185,19 +198,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     mixed = placed.groupBy("band").agg(
         F.min("component").alias("lowest"), F.max("component").alias("highest")
     ).where("lowest < highest")
-    placed = store(
-        placed.join(mixed.select("band"), "band").join(firsts.select("d.id", "d.bands", "d.sketch"), "id")
+    placed = store(placed.join(mixed.select("band"), "band"))
+    sets = _full_sets(docs.join(placed.select("id").distinct(), "id", "left_semi"))
+    parts = placed.groupBy("band").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("parts"))
+    blocks = store(
+        placed.join(parts, "band").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
+        .join(sets, "id")
+        .groupBy("band", "part").agg(F.collect_list(F.struct("id", "component", "shingles")).alias("sets"))
     )
-    left, right = placed.alias("l"), placed.alias("r")
-    common = F.array_intersect("l.bands", "r.bands")
-    rest = left.join(
-        right,
-        (F.col("l.band") == F.col("r.band")) & (F.col("l.component") < F.col("r.component"))
-        & lengths_fit(F.col("l.n"), F.col("r.n"))
-        & (F.size(common) >= SHARED_BANDS) & (F.array_min(common) == F.col("l.band"))  # so each pair comes once
-        & (_different_values("l.sketch", "r.sketch") <= DIFFERENT_VALUES),
-    ).select(F.greatest("l.id", "r.id").alias("a"), F.least("l.id", "r.id").alias("b")).join(pairs, ["a", "b"], "left_anti")
-    links = links.unionByName(_confirmed(store(rest), docs)).unionByName(copies)
+    rest = blocks.select("band", F.col("part").alias("p"), F.col("sets").alias("x")).join(
+        blocks.select("band", F.col("part").alias("q"), F.col("sets").alias("y")), "band"
+    ).where("p <= q")
+    links = links.unionByName(store(_links_between(rest).distinct())).unionByName(copies)
 
     return (
         signed.select("id", "n_shingles")
