@@ -44,6 +44,34 @@ def test_near_duplicates(spark, docs):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_many_copies_around_the_threshold(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 1_000)  # so that one group fills several blocks
+    base, rng, rows = words(5, 120), random.Random(6), []
+    for i in range(60):
+        copy = list(base)
+        for at in rng.sample(range(120), rng.randint(1, 5)):
+            copy[at] = f"edit{i}"
+        rows.append((i, " ".join(copy), "x"))
+    sets = [{tuple(t.split()[k : k + 5]) for k in range(116)} for _, t, _ in rows]
+    group = list(range(60))
+    for a in range(60):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, TEXT)).collect()
+    assert 1 < len(set(group)) < 60
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
+
+
+def test_blocks_count_what_sets_share():
+    rng = np.random.default_rng(7)
+    x, y = ([np.unique(rng.integers(0, 9_000, n)) for n in sizes] for sizes in ((4_000, 1, 900), (6_000, 300)))
+    rows = [np.repeat(np.arange(len(z)), [len(s) for s in z]) for z in (x, y)]
+    found = near_duplicates._common(np.concatenate(x), rows[0], np.concatenate(y), rows[1], (3, 2))
+    assert found.tolist() == [[len(np.intersect1d(a, b)) for b in y] for a in x]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(50, 60), (7, 7)], "a long, b long")
     found = {r.id: r.component for r in components.connected_components(links).collect()}
