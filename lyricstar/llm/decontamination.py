@@ -117,7 +117,7 @@ def search(segment: Segment, windows: Windows, missing: int = 0) -> tuple[np.nda
 
 
 def benchmark_matches(docs: DataFrame, windows: Windows, missing: int = 0) -> DataFrame:
-    """Search ``docs`` (id, text): (id, n_words, spans, items), spans as merged [first word, end) ranges."""
+    """Search ``docs`` (id, print, text): (id, print, n_words, spans, items), spans as merged [first word, end) ranges."""
     shared = docs.sparkSession.sparkContext.broadcast(windows)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,14 +145,14 @@ def benchmark_matches(docs: DataFrame, windows: Windows, missing: int = 0) -> Da
             for doc, item in set(zip(where.tolist(), windows.items[window].tolist(), strict=True)):
                 items[doc].add(windows.names[item])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.diff(cut), pa.int64()),
+                [batch.column(0), batch.column(1), pa.array(np.diff(cut), pa.int64()),
                  pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
                  pa.array([sorted(i) for i in items], pa.list_(pa.string()))],
-                ["id", "n_words", "spans", "items"],
+                ["id", "print", "n_words", "spans", "items"],
             )
 
-    return docs.select("id", "text").mapInArrow(
-        find, "id long, n_words long, spans array<struct<start: long, end: long>>, items array<string>"
+    return docs.select("id", "print", "text").mapInArrow(
+        find, "id long, print long, n_words long, spans array<struct<start: long, end: long>>, items array<string>"
     )
 
 
@@ -187,19 +187,20 @@ def contamination(
     id that occurs with several texts stands for all of them. A document that
     is empty or a benchmark without words gives zeros.
     """
-    docs = docs.select(column(id_col).cast("long").alias("id"), column(text_col).cast("string").alias("text"))
+    text = column(text_col).cast("string")
+    docs = docs.select(column(id_col).cast("long").alias("id"), F.xxhash64(text).alias("print"), text.alias("text"))
     parts = [
         benchmark_matches(docs, benchmark_windows(ids, texts), missing)
         for ids, texts in _benchmark_parts(items, item_id_col, item_text_col)
     ]
     found = parts[0]
-    if len(parts) > 1:  # the same documents, searched for other items each time
-        docs = docs.withColumn("print", F.xxhash64("text"))
+    if len(parts) > 1:  # the same documents, searched for other items each time; repeated rows stay repeated
         for part in parts[1:]:
             found = found.unionByName(part)
-        found = found.groupBy("id", "n_words").agg(
-            F.flatten(F.collect_list("spans")).alias("spans"), F.flatten(F.collect_list("items")).alias("items")
-        )
+        found = found.groupBy("id", "print", "n_words").agg(
+            F.flatten(F.collect_set("spans")).alias("spans"), F.flatten(F.collect_set("items")).alias("items"),
+            (F.count("*") / len(parts)).cast("int").alias("rows"),
+        ).withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
     none = F.struct(F.lit(0).cast("long").alias("total"), F.lit(0).cast("long").alias("end"))
     covered = F.aggregate(
         F.array_sort("spans"),

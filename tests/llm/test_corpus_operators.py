@@ -95,6 +95,19 @@ def test_contamination(spark, docs):
     assert decontamination.contamination(changed, items, missing=1).first().n_hit == 20
 
 
+def test_a_benchmark_searched_in_parts_gives_the_same(docs, monkeypatch):
+    items = docs.sparkSession.createDataFrame(
+        [(10, " ".join(words(2, 60)[20:40])), (2, "Two words"), (11, " ".join(words(2, 60)[30:50]))], "item_id long, text string"
+    )
+
+    def found():
+        return sorted(map(str, decontamination.contamination(docs, items).drop("spans").collect()))
+
+    whole = found()
+    monkeypatch.setattr(decontamination, "PART_WORDS", 1)
+    assert found() == whole and len(whole) == docs.count()
+
+
 def test_highest_inner_products(spark):
     rng = np.random.default_rng(5)
     vectors = [(i, v.tolist()) for i, v in enumerate(np.round(rng.normal(size=(400, 8)), 1))]
