@@ -75,17 +75,6 @@ def signatures(docs: DataFrame) -> DataFrame:
     )
 
 
-def _full_sets(docs: DataFrame) -> DataFrame:
-    """(id, shingles) of ``docs`` (id, text)."""
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_groups(batches):
-            found = pa.array([s.view(np.int64) for s in _shingle_sets(texts)], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), found], ["id", "shingles"])
-
-    return docs.select("id", "text").mapInArrow(sets, "id long, shingles array<long>")
-
-
 def _common(x: np.ndarray, x_rows: np.ndarray, y: np.ndarray, y_rows: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
     """How many values each set in x shares with each set in y, from values and the sets that hold them."""
     order, other = np.argsort(x), np.argsort(y)
@@ -113,9 +102,9 @@ def _links_between(blocks: DataFrame) -> DataFrame:
             for k in range(batch.num_rows):
                 ids, components, sizes, values, rows = [], [], [], [], []
                 for block in (batch.column(c)[k].values for c in range(2)):
-                    sets = block.field("shingles")
-                    sizes.append(np.diff(sets.offsets.to_numpy()))
-                    values.append(sets.flatten().to_numpy())
+                    sets = list(_shingle_sets(block.field("text").cast(pa.binary()).to_pylist()))
+                    sizes.append(np.array([len(s) for s in sets]))
+                    values.append(np.concatenate(sets))
                     rows.append(np.repeat(np.arange(len(sets)), sizes[-1]))
                     ids.append(block.field("id").to_numpy())
                     components.append(block.field("component").to_numpy())
@@ -128,15 +117,26 @@ def _links_between(blocks: DataFrame) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose full shingle sets are similar enough."""
+    """Those of ``pairs`` (a, b) whose full shingle sets are similar enough.
+
+    Texts travel to the comparison, not sets: they take less than half the space of hashes.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in text_groups(batches):
+            others = batch.column(2).cast(pa.binary()).to_pylist()
+            similar = []
+            for x, y in zip(_shingle_sets(others), _shingle_sets(texts), strict=True):
+                common = len(np.intersect1d(x, y, assume_unique=True))
+                similar.append(100 * common >= SIMILARITY * (len(x) + len(y) - common))
+            yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
+
     wanted = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
-    sets = store(_full_sets(docs.join(wanted, "id", "left_semi")))
-    common = F.size(F.array_intersect("x", "y"))
+    texts = store(docs.join(wanted, "id", "left_semi"))
     return (
-        pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-        .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
-        .where(100 * common >= SIMILARITY * (F.size("x") + F.size("y") - common))
-        .select("a", "b")
+        pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("x")), "a")
+        .join(texts.select(F.col("id").alias("b"), F.col("text").alias("y")), "b")
+        .select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
     )
 
 
@@ -199,15 +199,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.min("component").alias("lowest"), F.max("component").alias("highest")
     ).where("lowest < highest")
     placed = store(placed.join(mixed.select("band"), "band"))
-    sets = _full_sets(docs.join(placed.select("id").distinct(), "id", "left_semi"))
+    texts = docs.join(placed.select("id").distinct(), "id", "left_semi")
     parts = placed.groupBy("band").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("parts"))
     blocks = store(
         placed.join(parts, "band").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
-        .join(sets, "id")
-        .groupBy("band", "part").agg(F.collect_list(F.struct("id", "component", "shingles")).alias("sets"))
+        .join(texts, "id")
+        .groupBy("band", "part").agg(F.collect_list(F.struct("id", "component", "text")).alias("texts"))
     )
-    rest = blocks.select("band", F.col("part").alias("p"), F.col("sets").alias("x")).join(
-        blocks.select("band", F.col("part").alias("q"), F.col("sets").alias("y")), "band"
+    rest = blocks.select("band", F.col("part").alias("p"), F.col("texts").alias("x")).join(
+        blocks.select("band", F.col("part").alias("q"), F.col("texts").alias("y")), "band"
     ).where("p <= q")
     links = links.unionByName(store(_links_between(rest).distinct())).unionByName(copies)
 
