@@ -3,8 +3,8 @@
 ``run_batch`` is the incremental refresh of one snapshot: load raw tables,
 stage histories, normalize, refresh dimensions, refresh the fact, then write
 the batch's ``load_log`` partition, which marks it finished.  A finished batch
-is never applied again; an unfinished one (a crash between two writes) is rerun
-from the start and overwrites only its own directories.
+is never applied again; an unfinished one (a crash between two writes) is undone
+and rerun from the start, and overwrites only its own directories.
 """
 
 from __future__ import annotations
@@ -147,6 +147,7 @@ def run_batch(
     expected = list(range(1, b))
     if earlier != expected:
         raise RuntimeError(f"batch {b} needs batches {expected} first; finished: {earlier}")
+    wh.undo_batch(b)
     metrics = stages.Metrics()
     stages.load_raw(wh, inp, strict=strict_load, metrics=metrics)
     staged = stages.stage(wh, inp, metrics=metrics)

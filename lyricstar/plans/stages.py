@@ -250,7 +250,7 @@ def _write_entity(wh: Warehouse, change: EntityChange, table: str, b: int, id_co
     small materialized rows instead of recomputing their lineage.
     """
     source = wh.write_batch(change.source, table + "_changes", b)
-    written = wh.write_batch(upsert(change.previous, source, [id_col]), table, b)
+    written = wh.write_batch(upsert(change.previous, source, [id_col], strict=True), table, b)
     if metrics is not None:
         old = change.previous.join(source.select(id_col), id_col, "left_semi")
         m = count_changes(old, source, [id_col]).first()

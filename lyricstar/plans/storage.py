@@ -3,9 +3,10 @@
 History tables are append-only and partitioned by ``batch_id``.  Keyed tables
 (entities, dimensions, fact) are written as a full snapshot per batch under
 ``<table>/batch_id=N``; a stage with no work writes nothing and readers take the
-newest snapshot at or before the batch they want.  Retrying batch N overwrites
+newest snapshot at or before the batch they want.  Retrying batch N first puts
+what an interrupted attempt wrote back to the state before the batch, overwrites
 only batch N's directories and reads only earlier batches, so a crash between
-two writes is repaired by rerunning the batch.  No transaction log is kept: the
+two writes is repaired by rerunning the batch, also with other input.  No transaction log is kept: the
 ``load_log`` partition of a batch is written last and marks it finished.
 """
 
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from lyricstar.schemas import layer_of, schema_of
+from lyricstar.schemas import CHANGES_SUFFIX, HISTORY_TABLES, SNAPSHOT_TABLES, layer_of, schema_of
 from lyricstar.session import checkpoint_base, ensure_checkpoint_dir
 
 _BATCH_DIR = re.compile(r"^batch_id=(-?\d+)$")
@@ -128,6 +129,20 @@ class Warehouse:
         df.select(*cols).write.mode("overwrite").parquet(self.batch_path(table, batch_id))
         return self.spark.read.schema(schema_of(table)).parquet(self.batch_path(table, batch_id))
 
+    def undo_batch(self, batch_id: int) -> list[str]:
+        """Take back what an unfinished attempt at a batch has written; returns the tables concerned.
+
+        Histories and changes become empty and snapshots equal the one before, so
+        that a stage which has nothing to do this time leaves no trace of the attempt.
+        """
+        tables = [t for t in HISTORY_TABLES if t != "load_log"]
+        tables += [t + suffix for t in SNAPSHOT_TABLES for suffix in ("", CHANGES_SUFFIX)]
+        found = [t for t in tables if path_exists(self.spark, self.batch_path(t, batch_id))]
+        for table in found:
+            before = self.snapshot(table, batch_id - 1) if table in SNAPSHOT_TABLES else self.empty(table)
+            self.write_batch(before, table, batch_id)
+        return found
+
     def replace(self, df: DataFrame, table: str) -> DataFrame:
         """Empty and reload a table that keeps no history."""
         cols = schema_of(table).fieldNames()

@@ -82,6 +82,9 @@ SEEDED_TABLES = [
     "dim_songs", "dim_genres", "dim_artists", "dim_words",
 ]
 
+# Tables that a batch writes with their ``_changes``; each snapshot holds the whole table.
+SNAPSHOT_TABLES = [*SEEDED_TABLES, "t_lyrics", "t_lyric_orphans", "fct_lyrics_word_counts"]
+
 SONG_COLUMNS = [
     "msd_track_id", "msd_artist_name", "msd_title",
     "mxm_track_id", "mxm_artist_name", "mxm_title",

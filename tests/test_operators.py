@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from lyricstar.operators import (
@@ -50,6 +51,14 @@ def test_upsert_is_idempotent(spark):
     assert rows(once, "k", "v") == [(1, "a"), (2, "B"), (3, "c")] == rows(twice, "k", "v")
 
 
+def test_strict_upsert_fails_on_a_repeated_source_key(spark):
+    target = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    source = spark.createDataFrame([(2, "B"), (3, "c")], "k int, v string")
+    assert rows(upsert(target, source, ["k"], strict=True), "k", "v") == [(1, "a"), (2, "B"), (3, "c")]
+    with pytest.raises(Exception, match="repeated source key"):
+        upsert(target, source.unionByName(source), ["k"], strict=True).collect()
+
+
 def test_table_changes_applied_to_old_gives_new(spark):
     old = spark.createDataFrame([(1, "a", None), (2, "b", 1.0), (3, "c", 2.0)], "k int, v string, x double")
     new = spark.createDataFrame([(1, "a", None), (2, "B", 1.0), (4, "d", None)], "k int, v string, x double")

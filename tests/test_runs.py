@@ -49,6 +49,21 @@ def test_rerun_after_crash_equals_uninterrupted(spark, uninterrupted, scratch):
     assert state(wh, 3) == state(uninterrupted, 3)
 
 
+def test_rerun_with_other_input_leaves_nothing_of_the_first_attempt(spark, uninterrupted, scratch):
+    wh = Warehouse(spark, scratch)
+    batches = inputs(spark)
+    run_batch(wh, batches[1])
+    songs, lyrics = [*SONGS_2, ("TR9", "Gone", "Ninth")], [*LYRICS_2, ("TR9", "gone", "9")]
+    with pytest.raises(BatchInterrupted):
+        run_batch(wh, batch(spark, 2, songs, GENRES_2, [*WORDS_2, ("gone", "gone")], lyrics), stop_after="normalize")
+    run_batch(wh, batch(spark, 2, SONGS_1, GENRES_1, WORDS_1, LYRICS_1))  # nothing new, so no stage has work
+    for table in ("t_songs", "t_words", "t_lyrics", "dim_words", "fct_lyrics_word_counts"):
+        assert sorted(wh.snapshot(table, 2).collect()) == sorted(wh.snapshot(table, 1).collect())
+    assert wh.history("stg_words", after=1).isEmpty() and wh.snapshot("t_words_changes", 2).isEmpty()
+    run_batch(wh, batch(spark, 3, SONGS_2, GENRES_2, WORDS_2, LYRICS_2))
+    assert state(wh, 3)[0] == state(uninterrupted, 2)[0]
+
+
 def test_stream_with_restart_equals_batches(spark, uninterrupted, scratch):
     batches = inputs(spark)
     markers, checkpoint, root = (os.path.join(scratch, d) for d in ("markers", "checkpoint", "wh"))
