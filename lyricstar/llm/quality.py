@@ -159,7 +159,17 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` without those that the classifier rejects; rows with a null id stay."""
-    model = fit(*labelled_sample(docs, read_table(spark, folder, "labels")))
-    rejected = quality_scores(docs, model).where("predicted = 0").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti")
+    """``docs`` without the rows that the classifier rejects; each row is judged by its own text.
+
+    A null text is judged as an empty one. Rows are filtered where they are read, without a join.
+    """
+    shared = spark.sparkContext.broadcast(fit(*labelled_sample(docs, read_table(spark, folder, "labels"))))
+
+    def accepted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in text_groups(batches):
+            yield batch.filter(pa.array(shared.value.score(texts) >= ACCEPT))
+
+    order = [*(c for c in docs.columns if c != "text"), "text"]
+    rows = docs.select(*(column(c).alias(f"c{k}") for k, c in enumerate(order)))  # names without dots
+    kept = rows.mapInArrow(accepted, rows.schema)
+    return kept.select(*(F.col(f"c{order.index(c)}").alias(c) for c in docs.columns))

@@ -166,6 +166,19 @@ def test_quality_on_held_out_labels(spark, data_root):
     assert quality.fit([], []).score([b"", b"x"]).tolist() == [0.5, 0.5]
 
 
+def test_rejected_texts_are_dropped_and_rows_stay_as_they_are(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    table = spark.read.parquet(folder + "/documents.parquet").withColumn("id", F.lit("x")).withColumn("a.b", F.array("lang"))
+    odd = table.limit(1).withColumn("text", F.lit(None).cast("string")).withColumn("doc_id", F.lit(None).cast("long"))
+    rows = table.unionByName(odd)
+    model = quality.fit(*quality.labelled_sample(rows, spark.read.parquet(folder + "/labels.parquet")))
+    wanted = {r.doc_id for r in quality.quality_scores(rows, model).where("predicted = 1").collect()}
+    kept = quality.drop_low_quality(spark, rows, folder)
+    assert kept.columns == rows.columns and 0 < len(wanted) < rows.count()
+    assert sorted(map(str, kept.collect())) == sorted(str(r) for r in rows.collect() if r.doc_id in wanted)
+    assert quality.drop_low_quality(spark, rows.limit(0), folder).isEmpty()
+
+
 def test_licences(spark):
     text = "Intro.\nReleased under the MIT License.\nYour licence to drive was taken.\nAll rights reserved."
     found = licence_scan.licence_notices(spark.createDataFrame([(1, text, ""), (2, None, "")], TEXT)).collect()
