@@ -221,19 +221,19 @@ def encode_and_decode(
     return tokens.withColumnRenamed("id", id_col)
 
 
-def token_digests(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Number of tokens and checksums of the ids and of the decoded text, one row per document."""
+def document_tokens(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Token ids of each document, as ``encode_and_decode`` gives them, their number, and checksums of the ids and of the decoded text."""
     return encode_and_decode(docs, tokenizer).select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        "doc_id", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.encode("decoded", "utf-8"), 256).alias("decoded_sha256"),
     )
 
 
 def tokenize_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and checksums of the whole ``documents`` table."""
-    return token_digests(read_table(spark, folder, "documents"))
+    return document_tokens(read_table(spark, folder, "documents")).drop("ids")
 
 
 def tokenize_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token counts and checksums of ``docs``."""
-    return token_digests(docs)
+    """The tokens of ``docs``, with their number and checksums."""
+    return document_tokens(docs)

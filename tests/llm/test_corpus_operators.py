@@ -157,6 +157,15 @@ def test_tokens_equal_the_tokenizers_library_and_decode_to_the_text(docs):
     assert found[8].decoded == "Two  words" and found[6].ids == b""
 
 
+def test_the_last_stage_returns_the_tokens_of_every_document(spark, docs):
+    automaton = bpe.TokenAutomaton(*bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    found = bpe.tokenize_stage(spark, docs, "").collect()
+    texts = {r.doc_id: r.text or "" for r in docs.collect()}
+    assert len(found) == docs.count()
+    for row in found:
+        assert automaton.decode(row.ids).decode() == texts[row.doc_id] and len(row.ids) == 4 * row.n_tokens
+
+
 def test_quality_on_held_out_labels(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(folder + "/labels.parquet")
