@@ -212,3 +212,14 @@ def test_urls(spark):
     assert found[1] == ("b.example.net", "/de/", "net/", "block") and found[2][2:] == ("org/fr/", "allow")
     assert found[3][:3] == found[4][:3] == ("", "", None)
     assert found[5][2:] == (None, "block") and found[6] == ("garden.example.com", "/en/", None, "allow")
+
+
+def test_the_whole_url_is_judged(spark):
+    # Made-up URLs; some texts are no URLs at all.
+    names = ["garden", "museum", "weather", "kitchen", "library", "football"]
+    urls = [f"http://{a}.example.com/{b}/{k}" for k, (a, b) in enumerate((a, b) for a in names for b in names)]
+    wanted = {u: "allow" for u in [*urls, "kitchen garden"]}
+    wanted |= {u: "block" for u in ("http://garden.example.com/casino-bonus", "http://museum.example.com/en/free-poker/7", "casino bonus")}
+    rows = spark.createDataFrame(list(enumerate(wanted)), "page_id long, url string")
+    found = {r.page_id: r.verdict for r in url_filter.judge_urls(rows, rules=()).collect()}
+    assert found == dict(enumerate(wanted.values()))
