@@ -37,8 +37,6 @@ REJECTED_WORDS = """
     popup porn prize promo replica rolex scam sex sexy slots spam spyware steroids stream torrent track tracker
     tracking traffic viagra virus warez webcam weightloss win winner x xxx
 """.split()
-#: URLs of a table that are read as ordinary ones at most.
-SAMPLE_URLS = 20_000
 ORDER = 5
 #: Characters that a model expects besides those it has seen.
 SPARE_CHARACTERS = 64
@@ -130,8 +128,7 @@ def gram_counts(urls: DataFrame) -> DataFrame:
                 [pa.array(bad, pa.bool_()), pa.array(gram, pa.string()), pa.array(seen.values(), pa.int64())], ["rejected", "gram", "n"]
             )
 
-    sample = urls.orderBy(F.xxhash64("url"), "url").limit(SAMPLE_URLS)
-    return sample.mapInArrow(count, "rejected boolean, gram string, n long").groupBy("rejected", "gram").agg(F.sum("n").alias("n"))
+    return urls.mapInArrow(count, "rejected boolean, gram string, n long").groupBy("rejected", "gram").agg(F.sum("n").alias("n"))
 
 
 def fit(counted: Iterable[tuple[bool, str, int]]) -> UrlModel:

@@ -223,3 +223,9 @@ def test_the_whole_url_is_judged(spark):
     rows = spark.createDataFrame(list(enumerate(wanted)), "page_id long, url string")
     found = {r.page_id: r.verdict for r in url_filter.judge_urls(rows, rules=()).collect()}
     assert found == dict(enumerate(wanted.values()))
+
+
+def test_every_url_counts_in_the_models(spark):
+    urls = spark.range(30_000).select(F.concat(F.lit("http://garden.example.com/"), "id").alias("url"))
+    ends = url_filter.gram_counts(urls).where("not rejected and gram like '%$'")
+    assert ends.agg(F.sum("n")).first()[0] == 30_000
