@@ -1,7 +1,7 @@
 """Find and remove personal data, and terms that give it away.
 
 E-mail addresses, IP addresses, card and phone numbers are found by their
-form. They are the protected entities. Beside them, words are measured by how
+form. They are the protected entities. The words of their texts are measured by how
 much they reveal an entity: the pointwise mutual information between word and
 entity over the corpus, relative to the entity's own information content. A
 word that tells nearly as much as the entity itself is removed too, wherever
@@ -23,9 +23,7 @@ KINDS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Words this many characters before or behind an entity are its neighbours.
-NEIGHBOURHOOD = 80
-#: Different surroundings in which a word must stand by the same entity.
+#: Different texts that must hold both a word and an entity.
 SUPPORT = 3
 #: The share of an entity's information that a word may not reveal.
 DISCLOSURE = 0.9
@@ -93,44 +91,43 @@ def _words(text: Column) -> Column:
 def disclosing_terms(found: DataFrame) -> DataFrame:
     """Words that reveal an entity: (term, disclosure), from (id, text, spans) of the whole corpus.
 
-    Frequencies count documents. Copies of a passage count once: surroundings
-    differ only if the words next to the entity do.
+    Frequencies count different texts, wherever in them word and entity stand;
+    exact copies count once.
     """
-    near = (
-        found.where(F.size("spans") > 0).select("id", "text", F.explode("spans").alias("s"))
-        .select(
-            "id", F.lower("s.value").alias("entity"),
-            F.expr(f"substring(text, greatest(s.start - {NEIGHBOURHOOD}, 0) + 1, least(s.start, {NEIGHBOURHOOD}))").alias("before"),
-            F.expr(f"substring(text, s.end + 1, {NEIGHBOURHOOD})").alias("after"),
-        )
-        .select(
-            "id", "entity",
-            F.xxhash64(F.regexp_extract("before", r"(\S+\s+\S+)\s*$", 1), F.regexp_extract("after", r"^\s*(\S+\s+\S+)", 1)).alias("place"),
-            _words(F.regexp_replace(  # without words cut at the edges and without other entities
-                F.concat_ws(" ", F.regexp_replace("before", r"^\S*", ""), F.regexp_replace("after", r"\S*$", "")),
-                r"\S*[@0-9]\S*", " ",
-            )).alias("terms"),
-        )
+    found = found.withColumn("print", F.xxhash64("text"))
+    near = store(
+        found.where(F.size("spans") > 0).select(
+            "print", F.array_distinct(F.transform("spans", lambda s: F.lower(s["value"]))).alias("entities"),
+            _words(F.regexp_replace("text", r"(?<!\S)[^\s@0-9]*+[@0-9]\S*+", " ")).alias("terms"),  # without other entities
+        ).dropDuplicates(["print"])
     )
-    near = store(near)
-    total = found.agg(F.count("*").alias("n"))
+    total = F.broadcast(found.agg(F.countDistinct("print").alias("n")))  # one row
     information = F.log(F.col("n") / F.col("n_entity"))
     mutual = F.log(F.col("n_both") * F.col("n") / (F.col("n_entity") * F.col("n_term")))
-    entities = near.groupBy("entity").agg(F.countDistinct("place").alias("n_entity")).where(F.col("n_entity") >= SUPPORT)
-    pairs = (
-        near.join(entities, "entity").select("entity", "n_entity", "place", F.explode("terms").alias("term"))
-        .groupBy("entity", "n_entity", "term").agg(F.countDistinct("place").alias("n_both"))
-        .where(F.col("n_both") >= SUPPORT)
+    holders = near.select("print", F.explode("entities").alias("entity"))
+    entities = holders.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= SUPPORT)
+    holders = store(holders.join(entities, "entity").crossJoin(total).where(F.col("n") > F.col("n_entity")))
+    # A word is in at least as many texts as it shares with entities. That rules out the words that are
+    # too frequent to reveal an entity, even if they were in all of its texts, before pairs are formed.
+    least = (
+        near.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n_least"))
+        .where(F.col("n_least") >= SUPPORT)
+        .crossJoin(F.broadcast(holders.agg(F.max("n").alias("of"), F.max("n_entity").alias("most"))))
+        .where(F.log(F.col("of") / F.greatest("n_least", "most")) >= DISCLOSURE * F.log(F.col("of") / F.col("most")) - 1e-9)
+        .select("term", "n_least")
+    )
+    terms = (
+        near.join(holders.select("print").distinct(), "print", "left_semi")
+        .select("print", F.explode("terms").alias("term")).join(least, "term")
     )
-    # A word is at least as frequent as it is near entities. That rules out most words before all texts are counted.
-    least = near.select("id", F.explode("terms").alias("term")).groupBy("term").agg(F.countDistinct("id").alias("n_term"))
     pairs = store(
-        pairs.join(least, "term").crossJoin(F.broadcast(total))  # one row
-        .where((F.col("n") > F.col("n_entity")) & (mutual / information >= DISCLOSURE)).drop("n_term")
+        holders.join(terms, "print")
+        .where(F.log(F.col("n") / F.greatest("n_least", "n_entity")) >= DISCLOSURE * information - 1e-9)
+        .groupBy("entity", "n_entity", "n", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= SUPPORT)
     )
     frequency = (
-        found.select(F.explode(_words(F.col("text"))).alias("term"))
-        .join(pairs.select("term").distinct(), "term", "left_semi")
+        found.select("print", F.explode(_words(F.col("text"))).alias("term"))
+        .join(pairs.select("term").distinct(), "term", "left_semi").distinct()
         .groupBy("term").agg(F.count("*").alias("n_term"))
     )
     return (

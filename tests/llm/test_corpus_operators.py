@@ -142,6 +142,18 @@ def test_a_name_that_always_stands_by_an_address_is_removed_too(spark):
     assert "term:0:8" in found[300] and not found[50]
 
 
+def test_names_are_found_by_the_texts_they_share_with_an_address(spark):
+    # Made-up names and addresses: in a signature that is always the same, in headlines far from the address,
+    # and in exact copies of one text, which tell no more than that text.
+    rows = [(i, f"{' '.join(words(i, 40))} Zubrowka Quill z@mail.example", "") for i in range(5)]
+    rows += [(i, f"Marlowe {' '.join(words(i, 90))} m@mail.example", "") for i in range(10, 15)]
+    rows += [(i, "Pemberton p@mail.example", "") for i in range(20, 25)]
+    rows += [(i, f"common {' '.join(words(i, 30))}", "") for i in range(30, 250)]
+    rows += [(300, "Zubrowka, Marlowe, Pemberton", "")]
+    found = {r.doc_id: r.spans for r in personal_data.personal_data(spark.createDataFrame(rows, TEXT)).collect()}
+    assert found[300] == "term:0:8,term:10:17" and found[20] == "email:10:24" and not found[50]
+
+
 def test_tokens_equal_the_tokenizers_library_and_decode_to_the_text(docs):
     from tokenizers import Tokenizer
 
