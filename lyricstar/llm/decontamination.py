@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lyricstar.llm.common import column, read_table, text_groups
@@ -23,6 +23,8 @@ from lyricstar.llm.word_hashes import ALPHANUMERIC, hash_words
 WINDOW_WORDS = 13
 #: A document is contaminated if at least one word in so many is hit.
 HIT_SHARE = 20
+#: Words of a window that may differ in a near match.
+NEAR_MISSING = 2
 #: Benchmark words that a task holds at once (about 200 MB); a larger benchmark is searched in several parts.
 PART_WORDS = 2_000_000
 
@@ -76,9 +78,10 @@ def search(segment: Segment, windows: Windows, missing: int = 0) -> tuple[np.nda
     """Occurrences of windows: (window numbers, positions of their first word).
 
     With ``missing`` = 0 these are exact phrases. Otherwise a window also
-    matches nearby text in which up to so many of its words differ while the
-    others stand at their places.
+    matches nearby text in which up to so many of its words, but no more than a
+    quarter, differ while the others stand at their places.
     """
+    allowed = np.minimum(missing, windows.lengths // 4)
     sizes = np.diff(segment.begins)
     count = np.where(windows.terms >= 0, sizes[windows.terms] if len(sizes) else 0, np.iinfo(np.int64).max)
     found = []
@@ -110,49 +113,63 @@ def search(segment: Segment, windows: Windows, missing: int = 0) -> tuple[np.nda
                 if not missing:
                     keep = differ == 0
                     window, start, differ = window[keep], start[keep], differ[keep]
-            keep = (differ <= missing) & (differ < windows.lengths[window])
+            keep = differ <= allowed[window]
             found.append(np.stack([window[keep], start[keep]]))
     pairs = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.zeros((2, 0), np.int64)
     return pairs[0], pairs[1]
 
 
-def benchmark_matches(docs: DataFrame, windows: Windows, missing: int = 0) -> DataFrame:
-    """Search ``docs`` (id, print, text): (id, print, n_words, spans, items), spans as merged [first word, end) ranges."""
+def _by_text(segment: Segment, windows: Windows, missing: int) -> tuple[list[list], list[list]]:
+    """For each text of the segment, its words inside matches as merged [start, end) ranges, and the items found."""
+    window, start = search(segment, windows, missing)
+    change = np.zeros(len(segment.words) + 1, np.int32)
+    np.add.at(change, start, 1)
+    np.add.at(change, start + windows.lengths[window], -1)
+    hit = np.concatenate([[False], np.cumsum(change)[:-1] > 0])
+    hit = np.append(hit, False)
+    cut = segment.bounds  # a range ends where its document ends
+    edge = np.flatnonzero(hit[1:] != hit[:-1])
+    spans: list[list] = [[] for _ in cut[1:]]
+    items: list[set] = [set() for _ in cut[1:]]
+    for begin, end in zip(edge[0::2].tolist(), edge[1::2].tolist(), strict=True):
+        doc = int(np.searchsorted(cut, begin, side="right")) - 1
+        while begin < end:
+            stop = min(end, int(cut[doc + 1]))
+            if stop > begin:
+                spans[doc].append({"start": begin - int(cut[doc]), "end": stop - int(cut[doc])})
+            begin, doc = max(begin, stop), doc + 1
+    where = np.searchsorted(cut, start, side="right") - 1
+    for doc, item in set(zip(where.tolist(), windows.items[window].tolist(), strict=True)):
+        items[doc].add(windows.names[item])
+    return spans, [sorted(i) for i in items]
+
+
+def benchmark_matches(docs: DataFrame, windows: Windows, missing: tuple[int, ...] = (0,)) -> DataFrame:
+    """Search ``docs`` (id, print, text) once for each number of ``missing`` words.
+
+    Columns: id, print, n_words, and for the k-th search ``spans<k>``, merged
+    [first word, end) ranges, and ``items<k>``.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(windows)
+    kinds = {"spans": pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])), "items": pa.list_(pa.string())}
+    names = [f"{name}{k}" for k in range(len(missing)) for name in kinds]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = shared.value
         for batch, texts in text_groups(batches):
             segment = index_segment(texts, windows.vocabulary)
-            window, start = search(segment, windows, missing)
-            change = np.zeros(len(segment.words) + 1, np.int32)
-            np.add.at(change, start, 1)
-            np.add.at(change, start + windows.lengths[window], -1)
-            hit = np.concatenate([[False], np.cumsum(change)[:-1] > 0])
-            hit = np.append(hit, False)
-            cut = segment.bounds  # a range ends where its document ends
-            edge = np.flatnonzero(hit[1:] != hit[:-1])
-            spans: list[list] = [[] for _ in texts]
-            items: list[set] = [set() for _ in texts]
-            for begin, end in zip(edge[0::2].tolist(), edge[1::2].tolist(), strict=True):
-                doc = int(np.searchsorted(cut, begin, side="right")) - 1
-                while begin < end:
-                    stop = min(end, int(cut[doc + 1]))
-                    if stop > begin:
-                        spans[doc].append({"start": begin - int(cut[doc]), "end": stop - int(cut[doc])})
-                    begin, doc = max(begin, stop), doc + 1
-            where = np.searchsorted(cut, start, side="right") - 1
-            for doc, item in set(zip(where.tolist(), windows.items[window].tolist(), strict=True)):
-                items[doc].add(windows.names[item])
+            found = [
+                pa.array(part, kind)
+                for m in missing for part, kind in zip(_by_text(segment, windows, m), kinds.values(), strict=True)
+            ]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(np.diff(cut), pa.int64()),
-                 pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
-                 pa.array([sorted(i) for i in items], pa.list_(pa.string()))],
-                ["id", "print", "n_words", "spans", "items"],
+                [batch.column(0), batch.column(1), pa.array(np.diff(segment.bounds), pa.int64()), *found],
+                ["id", "print", "n_words", *names],
             )
 
+    types = {"s": "array<struct<start: long, end: long>>", "i": "array<string>"}
     return docs.select("id", "print", "text").mapInArrow(
-        find, "id long, print long, n_words long, spans array<struct<start: long, end: long>>, items array<string>"
+        find, ", ".join(["id long, print long, n_words long", *(f"{name} {types[name[0]]}" for name in names)])
     )
 
 
@@ -171,9 +188,22 @@ def _benchmark_parts(items: DataFrame, id_col: str, text_col: str) -> Iterator[t
     yield ids, texts
 
 
+def _covered(spans: str) -> Column:
+    """The number of words inside any of the ranges."""
+    return F.aggregate(
+        F.array_sort(spans),
+        F.struct(F.lit(0).cast("long").alias("total"), F.lit(0).cast("long").alias("end")),
+        lambda a, s: F.struct(
+            (a["total"] + F.greatest(F.lit(0), s["end"] - F.greatest(s["start"], a["end"]))).alias("total"),
+            F.greatest(a["end"], s["end"]).alias("end"),
+        ),
+        lambda a: a["total"],
+    )
+
+
 def contamination(
     docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-    item_id_col: str = "item_id", item_text_col: str = "text", missing: int = 0,
+    item_id_col: str = "item_id", item_text_col: str = "text", missing: int = 0, near: int | None = None,
 ) -> DataFrame:
     """How much of each document stands in the benchmark: one row per document.
 
@@ -181,7 +211,9 @@ def contamination(
     characters, lower-cased in A-Z. Columns: ``id_col``, ``n_words``,
     ``n_hit`` (words inside any occurrence of a 13-word window of an item),
     ``n_items``, ``items`` (their ids as text, sorted), ``contaminated``
-    (some word is hit, and at least one in twenty), ``spans``.
+    (some word is hit, and at least one in twenty), ``spans``. Up to ``missing``
+    words of a window may differ. With ``near``, all but ``n_words`` are given a
+    second time as ``near_...``, where up to so many words may differ.
 
     A null text has no words. Items with a null id are left out, and an item
     id that occurs with several texts stands for all of them. A document that
@@ -189,8 +221,9 @@ def contamination(
     """
     text = column(text_col).cast("string")
     docs = docs.select(column(id_col).cast("long").alias("id"), F.xxhash64(text).alias("print"), text.alias("text"))
+    searches = {"": missing} if near is None else {"": missing, "near_": near}
     parts = [
-        benchmark_matches(docs, benchmark_windows(ids, texts), missing)
+        benchmark_matches(docs, benchmark_windows(ids, texts), tuple(searches.values()))
         for ids, texts in _benchmark_parts(items, item_id_col, item_text_col)
     ]
     found = parts[0]
@@ -198,32 +231,26 @@ def contamination(
         for part in parts[1:]:
             found = found.unionByName(part)
         found = found.groupBy("id", "print", "n_words").agg(
-            F.flatten(F.collect_set("spans")).alias("spans"), F.flatten(F.collect_set("items")).alias("items"),
+            *(F.flatten(F.collect_set(f"{c}{k}")).alias(f"{c}{k}") for k in range(len(searches)) for c in ("spans", "items")),
             (F.count("*") / len(parts)).cast("int").alias("rows"),
         ).withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
-    none = F.struct(F.lit(0).cast("long").alias("total"), F.lit(0).cast("long").alias("end"))
-    covered = F.aggregate(
-        F.array_sort("spans"),
-        none,
-        lambda a, s: F.struct(
-            (a["total"] + F.greatest(F.lit(0), s["end"] - F.greatest(s["start"], a["end"]))).alias("total"),
-            F.greatest(a["end"], s["end"]).alias("end"),
-        ),
-        lambda a: a["total"],
-    )
-    found = found.select("id", "n_words", covered.alias("n_hit"), F.array_sort(F.array_distinct("items")).alias("items"), "spans")
-    return found.select(
-        F.col("id").alias(id_col), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), "items",
-        ((F.col("n_hit") > 0) & (HIT_SHARE * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"), "spans",
-    )
+    results = []
+    for k, prefix in enumerate(searches):
+        hit, items_found = _covered(f"spans{k}"), F.array_sort(F.array_distinct(f"items{k}"))
+        results += [
+            hit.alias(prefix + "n_hit"), F.size(items_found).cast("long").alias(prefix + "n_items"), items_found.alias(prefix + "items"),
+            ((hit > 0) & (HIT_SHARE * hit >= F.col("n_words"))).alias(prefix + "contaminated"), F.col(f"spans{k}").alias(prefix + "spans"),
+        ]
+    return found.select(F.col("id").alias(id_col), "n_words", *results)
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Contamination of the whole ``documents`` table, with a digest of the items found."""
-    found = contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    """Contamination of the whole ``documents`` table: exact, with a digest of the items found, and with changed words."""
+    found = contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), near=NEAR_MISSING)
     return found.select(
         "doc_id", "n_words", "n_hit", "n_items",
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated",
+        "near_n_hit", "near_n_items", "near_items", "near_contaminated",
     )
 
 

@@ -95,6 +95,18 @@ def test_contamination(spark, docs):
     assert decontamination.contamination(changed, items, missing=1).first().n_hit == 20
 
 
+def test_passages_with_changed_words_are_reported_beside_exact_ones(spark, scratch):
+    passage = words(2, 60)
+    changed = [f"other{k}" if k % 12 == 11 else w for k, w in enumerate(passage)]
+    rows = [(1, " ".join(changed), ""), (2, " ".join(passage), ""), (3, "two others", "")]
+    spark.createDataFrame(rows, TEXT).write.parquet(scratch + "/documents.parquet")
+    items = [(10, " ".join(passage)), (11, "two words")]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(scratch + "/benchmark.parquet")
+    found = {r.doc_id: r for r in decontamination.contaminated_documents(spark, scratch).collect()}
+    assert [(found[i].n_hit, found[i].contaminated) for i in (1, 2, 3)] == [(0, False), (60, True), (0, False)]
+    assert [(found[i].near_n_hit, found[i].near_items) for i in (1, 2, 3)] == [(60, ["10"]), (60, ["10"]), (0, [])]
+
+
 def test_a_benchmark_searched_in_parts_gives_the_same(docs, monkeypatch):
     items = docs.sparkSession.createDataFrame(
         [(10, " ".join(words(2, 60)[20:40])), (2, "Two words"), (11, " ".join(words(2, 60)[30:50]))], "item_id long, text string"
