@@ -18,10 +18,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lyricstar.llm.common import column, read_table, store
-from lyricstar.llm.licence_texts import NOTICES, OTHER
+from lyricstar.llm.licence_texts import NOTICES, OTHER, PLAIN
 
-#: A paragraph without any of these is no notice; all notices and counter-examples hold one.
+#: Paragraphs with one of these are listed even if their family is unknown.
 MARKS = r"licen[cs]e|copyright|permission|reserved|warrant|redistribut|public domain"
+#: Line breaks that end a paragraph. Others wrap a line: it ends within a sentence, and either has the length of
+#: a full line or the next one goes on in lower case.
+BREAK = r"\n(?!(?<=[\p{L}\p{N},;)\"-]\n)(?:(?<=(?:^|\n)[^\n]{50,120}\n)(?=[^\n])|(?=\p{Ll})))"
+#: The sign before a year that stands for the word copyright.
+SIGN = r"(?i)(?:\(c\)|©)\s*(?=(?:19|20)[0-9][0-9])"
 WORD = r"[\p{L}0-9]++(?:\.[0-9]++)*"
 UNKNOWN = "unknown"
 #: The part of the shorter text's words that a paragraph and a notice must share.
@@ -31,7 +36,7 @@ VARIANTS = 12
 
 def _grams(text: str) -> set[str]:
     """Distinct words and pairs of words; numbers are all the same."""
-    words = ["0" if w[0].isdigit() else w for w in re.findall(r"[^\W_]+(?:\.[0-9]+)*", text.lower())]
+    words = ["0" if w[0].isdigit() else w for w in re.findall(r"[^\W_]+(?:\.[0-9]+)*", re.sub(SIGN, "copyright ", text).lower())]
     return {*words, *map(" ".join, zip(words, words[1:], strict=False))}
 
 
@@ -49,10 +54,14 @@ def _variants(texts: list[str], seed: int) -> Iterator[str]:
 def fit() -> tuple[list[tuple[str, list[float]]], list[str]]:
     """Weights of each n-gram for each class, and the classes; "" holds the constants."""
     classes = [*NOTICES, UNKNOWN]
-    texts = [*NOTICES.values(), OTHER]
+    # Pieces of everyday text teach that a few common words are no notice.
+    words = [t.split() for t in PLAIN]
+    pieces = [" ".join(w[k : k + n]) for w in words for n in (1, 2, 4) for k in range(0, len(w), n)]
+    texts = [*NOTICES.values(), [*OTHER, *PLAIN]]
 
     def examples(seed: int) -> tuple[list[set[str]], np.ndarray]:
         rows = [(_grams(t), k) for k, part in enumerate(texts) for t in _variants(part, seed)]
+        rows += [(_grams(t), len(NOTICES)) for t in pieces]
         return [r[0] for r in rows], np.array([r[1] for r in rows])
 
     grams, y = examples(1)
@@ -82,7 +91,7 @@ def fit() -> tuple[list[tuple[str, list[float]]], list[str]]:
 
 def _words(text: Column) -> Column:
     return F.transform(
-        F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)), lambda w: F.when(w.rlike("^[0-9]"), "0").otherwise(w)
+        F.regexp_extract_all(F.lower(F.regexp_replace(text, SIGN, "copyright ")), F.lit(WORD), F.lit(0)), lambda w: F.when(w.rlike("^[0-9]"), "0").otherwise(w)
     )
 
 
@@ -118,7 +127,9 @@ def classify(paragraphs: DataFrame) -> DataFrame:
 
 
 def licence_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Paragraphs (lines) that speak of licences, and the family of each.
+    """Paragraphs that are licence notices or speak of licences, and the family of each.
+
+    A paragraph is a line, or several if a text is wrapped. All are classified.
 
     Columns: ``id_col``, ``paragraph_no`` from 0, ``family``, ``probability``,
     ``similarity`` to the family's nearest notice, ``paragraph``. The family is
@@ -126,12 +137,8 @@ def licence_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Null and empty texts have no rows; repeated rows give repeated results.
     """
     text = column(text_col).cast("string")
-    found = store(
-        docs.where(text.rlike(f"(?i){MARKS}"))
-        .select(column(id_col).alias("id"), F.posexplode(F.split(text, "\n")).alias("paragraph_no", "paragraph"))
-        .where(F.col("paragraph").rlike(f"(?i){MARKS}"))
-    )
-    families = store(classify(found))
+    found = docs.select(column(id_col).alias("id"), F.posexplode(F.split(text, BREAK)).alias("paragraph_no", "paragraph"))
+    families = store(classify(found).where((F.col("family") != UNKNOWN) | F.col("paragraph").rlike(f"(?i){MARKS}")))
     return found.join(families, "paragraph").select(
         F.col("id").alias(id_col), "paragraph_no", "family", "probability", "similarity", "paragraph"
     )

@@ -19,6 +19,7 @@ NOTICES = {
     "GPL": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "GPL-3.0-or-later",
         "Released under the GPL. SPDX-License-Identifier: GPL-3.0-or-later",
     ],
     "LGPL": [
@@ -30,6 +31,8 @@ NOTICES = {
         "Licensed under the Mozilla Public License 2.0.",
     ],
     "Creative Commons": [
+        "CC BY-SA 4.0",
+        "Creative Commons Attribution 4.0 International",
         "Licensed under CC BY-NC 4.0.",
         "Licensed under CC BY-SA 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
@@ -41,6 +44,7 @@ NOTICES = {
     ],
     "all rights reserved": [
         "All rights reserved.",
+        "Copyright 2020 Example Ltd",
         "Copyright 2020 by the publisher. All rights reserved.",
         "No part of this publication may be reproduced without the prior written permission of the copyright owner.",
     ],
@@ -65,3 +69,17 @@ OTHER = [
     "The licence fee pays for public radio and television.",
     "Version 2.0 of the game adds new levels and needs no licence key.",
 ]
+
+#: Everyday text without licence words.
+PLAIN = [
+    "The train to the coast was late again, and all of the people on the platform began to complain.",
+    "In 2020 the company sold 4.0 million phones, more than in any other year.",
+    "By the end of the week she had read both books and was free to return them to the library.",
+    "This is the source of the river, as the old maps and the people in the village will tell you.",
+    "If you want to work with us, send a short letter to the office under the bridge.",
+    "The author was born in a small town and is one of the most creative people of the time.",
+    "It is in the garden, on the table, or at the door of the house.",
+    "Version 3 of the program runs on any computer and has an option for later use.",
+    "The general told the public that the foundation of the state was at risk.",
+    "The conditions in the north are met with a smile, provided that you may leave.",
+]

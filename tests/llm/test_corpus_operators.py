@@ -218,6 +218,16 @@ def test_licences(spark):
     assert {r.paragraph_no: r.family for r in found} == {1: "MIT", 2: "unknown", 3: "all rights reserved"}
 
 
+def test_notices_without_licence_words_and_wrapped_ones(spark):
+    wrapped = ("Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+               "of this software and associated documentation files, to deal in the Software\nwithout restriction")
+    texts = {"CC BY-SA 4.0": "Creative Commons", "Creative Commons Attribution 4.0 International": "Creative Commons",
+             "GPL-3.0-or-later": "GPL", "(c) 2020 Example Ltd": "all rights reserved", wrapped: "MIT"}
+    rows = [(k, f"It rained.\n{t}\n\nThe sun came out, and all of the people left.", "") for k, t in enumerate(texts)]
+    found = licence_scan.licence_notices(spark.createDataFrame(rows, TEXT)).collect()
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == [(k, t, f) for k, (t, f) in enumerate(texts.items())]
+
+
 def test_main_text_of_pages_that_were_not_learnt():
     pages = page_layouts.labelled_pages()
     field = main_text.fit(pages[:300])
