@@ -5,8 +5,9 @@ containers. A container that grows too large bursts into one for each second
 word. A trie that is full is spilled: its subtrees leave as sorted runs, which
 are merged for each prefix of a phrase.
 
-No phrase is more frequent than any part of it. Words and pairs are therefore
-counted first, and only phrases made of frequent ones are counted as text.
+No phrase is more frequent than any part of it. Hashes of words, pairs and
+longer phrases are therefore counted first, each among those whose parts are
+frequent; they leave a filter of fixed size, and the tries count what passes it.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ WORD[[0x20, 0x09]] = False
 #: Phrases in a container before it bursts, and in a whole trie before it is spilled.
 CONTAINER_PHRASES = 1 << 12
 TRIE_PHRASES = 1 << 19
-#: Bits of the filter that holds the frequent words and pairs. A full filter lets all phrases be counted.
+#: Bits of the filter that holds the frequent phrases. A full filter lets all phrases be counted.
 FILTER_BITS = 26
 
 
@@ -87,67 +88,62 @@ def phrase_ids(words: list[np.ndarray]) -> np.ndarray:
     return mix(out)
 
 
-def _passes(seen: np.ndarray | None, ids: np.ndarray) -> np.ndarray:
-    if seen is None:
-        return np.ones(len(ids), bool)
+def _passes(seen: np.ndarray, ids: np.ndarray) -> np.ndarray:
     slots = ids & np.uint64((1 << FILTER_BITS) - 1)
     return (seen[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
 class _Words:
-    """The words of some texts, with what phrases they can begin."""
+    """The words of some texts and the phrases that they make."""
 
-    def __init__(self, texts: list[bytes], languages: list[str], seen: np.ndarray | None, pairs_seen: bool):
+    def __init__(self, texts: list[bytes], languages: list[str]):
         hashes, self.starts, self.ends, bounds = hash_words(texts, WORD)
         self.texts, self.languages = texts, languages
         self.row = np.repeat(np.arange(len(texts)), np.diff(bounds))
         salts = {name: int.from_bytes(blake2b(name.encode(), digest_size=8).digest()) for name in set(languages)}
         self.ids = mix(hashes ^ np.array([salts[name] for name in languages], np.uint64)[self.row])
-        breaks = np.zeros(len(self.ids), np.int64)
-        for k, text in enumerate(texts):
-            own = slice(bounds[k], bounds[k + 1])
-            breaks[own] = np.searchsorted(np.flatnonzero(PIECE_END[np.frombuffer(text, np.uint8)]), self.starts[own])
-        together = (np.diff(self.row) == 0) & (np.diff(breaks) == 0)
-        self._single = _passes(seen, phrase_ids([self.ids])) if len(self.ids) else np.zeros(0, bool)
-        self._linked = together & self._single[:-1] & self._single[1:]
-        if pairs_seen and len(self.ids) > 1:
-            self._linked &= _passes(seen, phrase_ids([self.ids[:-1], self.ids[1:]]))
-
-    def phrases(self, length: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-        """The different phrases of ``length`` words: their word ids, first places and counts."""
-        n = len(self.ids) - length + 1
-        if n <= 0:
-            return [], np.zeros(0, np.int64), np.zeros(0, np.int64)
-        whole = self._single[:n].copy()
-        for k in range(length - 1):
-            whole &= self._linked[k : k + n]
-        places = np.flatnonzero(whole)
-        columns = [self.ids[places + k] for k in range(length)]
-        _, first, counts = np.unique(phrase_ids(columns), return_index=True, return_counts=True)
-        return [ids[first] for ids in columns], places[first], counts
+
+    def _together(self) -> np.ndarray:
+        """Which words have their next one in the same piece of text."""
+        ends = np.flatnonzero(PIECE_END[np.frombuffer(b"\n".join(self.texts), np.uint8)])
+        begins = np.cumsum([0] + [len(t) + 1 for t in self.texts[:-1]])
+        return np.diff(np.searchsorted(ends, self.starts + begins[self.row])) == 0
+
+    def phrases(self, longest: int, seen: np.ndarray | None, known: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """The places and ids of phrases, for each length up to ``longest``.
+
+        Phrases of up to ``known`` words must pass the filter ``seen``, and so
+        must all parts of longer ones.
+        """
+        whole = np.ones(len(self.ids), bool)
+        for length in range(1, min(longest, len(self.ids)) + 1):
+            if length > 1:
+                whole = whole[:-1] & whole[1:]
+            if length == 2:
+                whole &= self._together()
+            places = np.flatnonzero(whole)
+            ids = phrase_ids([self.ids[places + k] for k in range(length)])
+            if length <= known:
+                passed = _passes(seen, ids)
+                whole[places[~passed]] = False
+                places, ids = places[passed], ids[passed]
+            yield length, places, ids
 
     def word(self, place: int) -> bytes:
         return self.texts[self.row[place]][self.starts[place] : self.ends[place]].lower()
 
 
-def _frequent(docs: DataFrame, length: int, seen: np.ndarray | None, least: int) -> np.ndarray:
-    """A filter of FILTER_BITS bits with the ids of frequent phrases of ``length`` words."""
+def _frequent(docs: DataFrame, lengths: range, seen: np.ndarray | None, least: int) -> np.ndarray:
+    """A filter of FILTER_BITS bits with the ids of frequent phrases of ``lengths`` words; ``seen`` has the shorter ones."""
     shared = docs.sparkSession.sparkContext.broadcast(seen)  # 8 MB at most
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def spilled() -> Iterator[pa.RecordBatch]:
-            for phrases, counts in trie.spill():
-                ids = phrase_ids(list(np.array(phrases, np.uint64).T))
-                yield pa.RecordBatch.from_arrays([pa.array(ids.view(np.int64)), pa.array(counts)], ["phrase", "n"])
-
-        trie = PhraseTrie()
         for batch, texts in text_groups(batches):
-            words = _Words(texts, batch.column("lang").to_pylist(), shared.value, pairs_seen=False)
-            columns, _, counts = words.phrases(length)
-            trie.add(list(zip(*(ids.tolist() for ids in columns), strict=True)), counts.tolist())
-            if trie.full:
-                yield from spilled()
-        yield from spilled()
+            words = _Words(texts, batch.column("lang").to_pylist())
+            for length, _, ids in words.phrases(lengths[-1], shared.value, lengths[0] - 1):
+                if length in lengths:
+                    ids, counts = np.unique(ids, return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(ids.view(np.int64)), pa.array(counts)], ["phrase", "n"])
 
     slot = F.col("phrase").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
     counted = docs.mapInArrow(count, "phrase long, n long").groupBy("phrase").agg(F.sum("n").alias("n"))
@@ -168,8 +164,9 @@ def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
 
     Words are phrases of one word, and the empty phrase counts all words of a language.
     """
-    seen = _frequent(docs, 1, None, least)
-    seen = seen | _frequent(docs, 2, seen, least)
+    seen = _frequent(docs, range(1, 2), None, least)
+    seen = seen | _frequent(docs, range(2, 3), seen, least)
+    seen = seen | _frequent(docs, range(3, PHRASE_WORDS + 1), seen, least)
     shared = docs.sparkSession.sparkContext.broadcast(seen)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,12 +187,13 @@ def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
         trie, names, totals = PhraseTrie(), {}, {}
         for batch, texts in text_groups(batches):
             languages = batch.column("lang").to_pylist()
-            words = _Words(texts, languages, shared.value, pairs_seen=True)
+            words = _Words(texts, languages)
             for row, n in enumerate(np.bincount(words.row, minlength=len(texts)).tolist()):
                 totals[languages[row]] = totals.get(languages[row], 0) + n
-            for length in range(1, PHRASE_WORDS + 1):
-                columns, places, counts = words.phrases(length)
-                phrases = list(zip(*(ids.tolist() for ids in columns), strict=True))
+            for length, places, ids in words.phrases(PHRASE_WORDS, shared.value, PHRASE_WORDS):
+                _, first, counts = np.unique(ids, return_index=True, return_counts=True)
+                places = places[first]
+                phrases = list(zip(*(words.ids[places + k].tolist() for k in range(length)), strict=True))
                 if length == 1:
                     names.update(
                         (w, (languages[words.row[at]], words.word(at)))
