@@ -25,8 +25,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 75
 #: A pair with a similarity of 0.75 shares 15 of these bands on average.
 BANDS = 48
-#: Shingles in one block of sets, on average; two blocks are compared at a time.
+#: Shingles and documents in one block, on average; two blocks are compared at a time.
 BLOCK_SHINGLES = 100_000
+BLOCK_DOCUMENTS = 1_000
 
 
 def _shingle_sets(texts: list[bytes]) -> Iterator[np.ndarray]:
@@ -140,6 +141,35 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
+def _block_pairs(placed: DataFrame, docs: DataFrame) -> DataFrame:
+    """Pairs of blocks (x, y) of texts that cover every pair of documents in one band of ``placed``.
+
+    Each document has one home, its fullest band, so that its text is stored
+    once, and two blocks meet once, however many bands they share.
+    """
+    sizes = placed.groupBy("band").agg(F.count("*").alias("size"))
+    homes = placed.join(sizes, "band").groupBy("id", "n", "component").agg(F.max(F.struct("size", "band")).alias("home"))
+    homes = homes.select("id", "n", "component", F.col("home.band").alias("home"))
+    parts = homes.groupBy("home").agg(
+        F.ceil(F.greatest(F.sum("n") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCUMENTS)).alias("parts")
+    )
+    homes = store(
+        homes.join(parts, "home")
+        .select("id", "component", F.struct("home", F.pmod(F.xxhash64("id"), F.col("parts")).alias("part")).alias("block"))
+    )
+    blocks = store(
+        docs.join(homes, "id").groupBy("block").agg(F.collect_list(F.struct("id", "component", "text")).alias("texts"))
+    )
+    present = store(placed.select("band", "id").join(homes, "id").select("band", "block").distinct())
+    meeting = (
+        present.withColumnRenamed("block", "p").join(present.withColumnRenamed("block", "q"), "band")
+        .where("p <= q").select("p", "q").distinct()
+    )
+    return meeting.join(blocks.select(F.col("block").alias("p"), F.col("texts").alias("x")), "p").join(
+        blocks.select(F.col("block").alias("q"), F.col("texts").alias("y")), "q"
+    )
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Groups of near duplicates: one row per document.
 
@@ -199,17 +229,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.min("component").alias("lowest"), F.max("component").alias("highest")
     ).where("lowest < highest")
     placed = store(placed.join(mixed.select("band"), "band"))
-    texts = docs.join(placed.select("id").distinct(), "id", "left_semi")
-    parts = placed.groupBy("band").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("parts"))
-    blocks = store(
-        placed.join(parts, "band").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
-        .join(texts, "id")
-        .groupBy("band", "part").agg(F.collect_list(F.struct("id", "component", "text")).alias("texts"))
-    )
-    rest = blocks.select("band", F.col("part").alias("p"), F.col("texts").alias("x")).join(
-        blocks.select("band", F.col("part").alias("q"), F.col("texts").alias("y")), "band"
-    ).where("p <= q")
-    links = links.unionByName(store(_links_between(rest).distinct())).unionByName(copies)
+    links = links.unionByName(store(_links_between(_block_pairs(placed, docs)).distinct())).unionByName(copies)
 
     return (
         signed.select("id", "n_shingles")
