@@ -60,7 +60,7 @@ def count_status(text: Column | str) -> Column:
     as is a number too large for a bigint.
     """
     t = _col(text)
-    fits = _count_parts(t)[2].isNotNull()
+    fits = _magnitude(t).isNotNull()
     return (
         F.when(t.rlike(_INTEGER_PATTERN) & fits, F.lit("valid"))
         .when(t.rlike(_DECIMAL_PATTERN) & fits, F.lit("rounded"))
@@ -77,6 +77,13 @@ def _count_parts(t: Column):
     return negative, first_fraction_digit, whole
 
 
+def _magnitude(t: Column) -> Column:
+    """The count without its sign, rounded half up; null if it doesn't fit a bigint."""
+    _, first_fraction_digit, whole = _count_parts(t)
+    bump = F.when(first_fraction_digit >= F.lit("5"), F.lit(1)).otherwise(F.lit(0)).cast("bigint")
+    return F.try_add(whole, bump)
+
+
 def count_value(text: Column | str) -> Column:
     """Typed value of count text (already trimmed), or null when it is invalid.
 
@@ -84,8 +91,6 @@ def count_value(text: Column | str) -> Column:
     when the first fractional digit is 5 or more, so '2.5' is 3 and '-2.5' is -3.
     """
     t = _col(text)
-    negative, first_fraction_digit, whole = _count_parts(t)
-    bump = F.when(first_fraction_digit >= F.lit("5"), F.lit(1)).otherwise(F.lit(0)).cast("bigint")
-    magnitude = whole + bump
-    value = F.when(negative, -magnitude).otherwise(magnitude)
+    magnitude = _magnitude(t)
+    value = F.when(_count_parts(t)[0], -magnitude).otherwise(magnitude)
     return F.when(count_status(t) != F.lit("invalid"), value)

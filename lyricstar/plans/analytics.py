@@ -114,10 +114,14 @@ def fact_word_totals(wh: Warehouse, b: int, by: str | None = None) -> DataFrame:
     The fact is filtered and aggregated by ids, so that names are joined to the
     totals and not to every fact row.
     """
+    return name_totals(wh, b, wh.snapshot("fct_lyrics_word_counts", b), by)
+
+
+def name_totals(wh: Warehouse, b: int, fact: DataFrame, by: str | None = None) -> DataFrame:
+    """``fact_word_totals`` of some rows of the fact."""
     ids = ["word_id"] + ([f"{by}_id"] if by else [])
     totals = (
-        wh.snapshot("fct_lyrics_word_counts", b)
-        .where(F.col("genre_id") != F.lit(UNKNOWN_ID))
+        fact.where(F.col("genre_id") != F.lit(UNKNOWN_ID))
         .groupBy(*ids)
         .agg(F.sum("word_count").cast("bigint").alias("total"), F.count(F.lit(1)).alias("songs"))
         .join(wh.snapshot("dim_words", b).select("word_id", "word_code"), "word_id")
@@ -166,6 +170,31 @@ def top_words_per_genre(by_genre: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def genre_keywords(by_genre: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each genre apart from all others together, by log-likelihood ratio.
+
+    ``by_genre`` has a ``total`` above 0 per ``genre_code`` and ``word_code``. A
+    word qualifies if it is relatively more frequent in the genre than outside.
+    """
+    genres = by_genre.groupBy("genre_code").agg(F.sum("total").alias("c"))
+    words = by_genre.groupBy("word_code").agg(F.sum("total").alias("everywhere"))
+    a, b, c, d = (F.col(x).cast("double") for x in "abcd")
+    inside = a * F.log(a / (c * (a + b) / (c + d)))
+    outside = F.when(F.col("b") > 0, b * F.log(b / (d * (a + b) / (c + d)))).otherwise(F.lit(0.0))
+    everything = genres.agg(F.sum("c").alias("all"))  # one row
+    scored = (
+        by_genre.withColumnRenamed("total", "a").join(words, "word_code")
+        .join(genres.crossJoin(F.broadcast(everything)), "genre_code")
+        .withColumn("b", F.col("everywhere") - F.col("a")).withColumn("d", F.col("all") - F.col("c"))
+        .where((F.col("d") > 0) & (F.col("a").cast("decimal(19)") * F.col("d") > F.col("b").cast("decimal(19)") * F.col("c")))
+        .withColumn("score", 2 * (inside + outside))
+    )
+    order = Window.partitionBy("genre_code").orderBy(F.desc("score"), "word_code")
+    return scored.withColumn("rank", F.row_number().over(order).cast("bigint")).where(F.col("rank") <= k).select(
+        "genre_code", "rank", "word_code", F.col("a").alias("total"), "score"
+    )
+
+
 def genre_word_share(by_genre: DataFrame) -> DataFrame:
     """Each word's share of all word occurrences in its genre."""
     genre_totals = by_genre.groupBy("genre_code").agg(F.sum("total").cast("bigint").alias("genre_total"))

@@ -21,6 +21,7 @@ from lyricstar.operators.changes import apply_changes as apply_change_feed
 from lyricstar.operators.changes import table_changes
 from lyricstar.operators.history import latest_version, validity_intervals
 from lyricstar.operators.quality import check_foreign_key, check_primary_key
+from lyricstar.operators.similarity import similar_sets
 from lyricstar.plans import analytics as A
 from lyricstar.plans import history_views as H
 from lyricstar.plans.runner import (
@@ -564,6 +565,42 @@ def restart_failed_batch(spark: SparkSession, data_dir: str, crash_batch: int =
     return A.fact_with_codes(wh, crash_batch)
 
 
+def read_during_failed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What dashboards read after batch 3 broke off before its fact ('failed') and after its rerun ('finished')."""
+    root = scratch(spark, "failed-load", data_dir)
+    wh = run_batches(spark, data_dir, root, upto=2)
+    batch = next(b for b in load_batches(spark, data_dir) if b.batch_id == 3)
+    inp = batch_input(spark, data_dir, batch, root + "/_landing")
+    try:
+        run_batch(wh, inp, stop_after="dimensions")
+    except BatchInterrupted:
+        pass
+    readings = []
+    for moment in ("failed", "finished"):
+        if moment == "finished":
+            run_batch(wh, inp)
+        reader = Warehouse(spark, root)
+        readings.append(A.star_join(reader, 3).select(F.lit(moment).alias("moment"), "*"))
+    return readings[0].unionByName(readings[1])
+
+
+# lyrics compared --------------------------------------------------------------------
+
+def genre_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that set each genre apart from all others, after batches 1-4."""
+    fact = warehouse(spark, data_dir, 4).snapshot("fct_lyrics_word_counts", 4).where("word_count > 0")
+    return A.genre_keywords(A.name_totals(warehouse(spark, data_dir, 4), 4, fact, "genre").drop("songs"))
+
+
+def near_duplicate_lyrics(spark: SparkSession, data_dir: str, threshold: float = 0.9) -> DataFrame:
+    """Pairs of songs with almost the same words, each as often, after batches 1-4."""
+    wh = warehouse(spark, data_dir, 4)
+    pairs = similar_sets(wh.snapshot("fct_lyrics_word_counts", 4), "song_id", "word_id", "word_count", threshold)
+    codes = wh.snapshot("dim_songs", 4).select("song_id", "song_code")
+    named = pairs.join(codes.toDF("a", "x"), "a").join(codes.toDF("b", "y"), "b")
+    return named.select(F.least("x", "y").alias("song_a"), F.greatest("x", "y").alias("song_b"), "similarity")
+
+
 # raw files -------------------------------------------------------------------------
 
 def convert_raw_feeds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,6 +52,7 @@ def init_warehouse(wh: Warehouse) -> DataFrame:
     Returns ``(layer, table_name, rows)`` after seeding.
     """
     spark = wh.spark
+    wh.open_batch = 0
     for table in SEEDED_TABLES:
         wh.write_batch(spark.createDataFrame([_unknown_row(table)], schema_of(table)), table, 0)
     for table in ("t_lyrics", "fct_lyrics_word_counts", "t_lyric_orphans"):
@@ -77,6 +78,7 @@ def init_warehouse(wh: Warehouse) -> DataFrame:
         schema_of("load_log"),
     )
     wh.write_batch(log, "load_log", 0)
+    wh.open_batch = None
     return out
 
 
@@ -94,11 +96,10 @@ def raw_lines_for_batch(spark: SparkSession, data_dir: str, batch_id: int) -> Da
 def convert_landed(lines: DataFrame, landing_csv: str, specs=DEFAULT_SPECS) -> dict[str, str]:
     """Convert raw lines to one canonical CSV folder per feed; returns feed -> folder."""
     keep, _ = usable_specs(specs)
-    converted = lines.transform(lambda d: convert_lines(d, specs))
     out = {}
     for spec in keep:
         path = f"{landing_csv}/{spec.name}"
-        write_canonical_csv(fields_to_rows(converted, spec), path)
+        write_canonical_csv(fields_to_rows(convert_lines(lines, [spec]), spec), path)  # splits only this feed's lines
         out[spec.name] = path
     return out
 
@@ -135,9 +136,12 @@ def run_batch(
 ) -> str:
     """Carry one batch through every layer; returns 'applied' or 'already_applied'.
 
-    ``stop_after='normalize'`` stops after the history and entity tables are
-    written, before dimensions and fact, as a crash there would.  With
-    ``history_only`` the batch is loaded and staged only.
+    ``stop_after`` stops the batch as a crash there would: 'normalize' after the
+    history and entity tables are written, 'dimensions' after the dimensions,
+    before the fact.  With ``history_only`` the batch is loaded and staged only.
+
+    Until the batch is finished, other readers of the warehouse see the state
+    before it, and so does ``wh`` itself if the batch fails.
     """
     b = inp.batch_id
     ensure_initialized(wh)
@@ -147,6 +151,16 @@ def run_batch(
     expected = list(range(1, b))
     if earlier != expected:
         raise RuntimeError(f"batch {b} needs batches {expected} first; finished: {earlier}")
+    wh.open_batch = b
+    try:
+        _apply(wh, inp, stop_after, strict_load, history_only)
+    finally:
+        wh.open_batch = None
+    return "applied"
+
+
+def _apply(wh: Warehouse, inp: BatchInput, stop_after: str | None, strict_load: bool, history_only: bool) -> None:
+    b = inp.batch_id
     wh.undo_batch(b)
     metrics = stages.Metrics()
     stages.load_raw(wh, inp, strict=strict_load, metrics=metrics)
@@ -154,7 +168,7 @@ def run_batch(
     pending = sum(ins for ins, _ in staged.values())
     if history_only:
         write_log(wh, b, metrics)
-        return "applied"
+        return
     words = artists = genres = songs = lyrics = None
     if pending > 0:
         entities = stages.run_parallel(
@@ -177,9 +191,10 @@ def run_batch(
             )
         }
     )
+    if stop_after == "dimensions":
+        raise BatchInterrupted(f"batch {b} stopped after its dimensions")
     stages.refresh_fact(wh, b, songs, lyrics, metrics)
     write_log(wh, b, metrics)
-    return "applied"
 
 
 def write_log(wh: Warehouse, b: int, metrics: stages.Metrics) -> DataFrame:

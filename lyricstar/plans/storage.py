@@ -7,7 +7,8 @@ newest snapshot at or before the batch they want.  Retrying batch N first puts
 what an interrupted attempt wrote back to the state before the batch, overwrites
 only batch N's directories and reads only earlier batches, so a crash between
 two writes is repaired by rerunning the batch, also with other input.  No transaction log is kept: the
-``load_log`` partition of a batch is written last and marks it finished.
+``load_log`` partition of a batch is written last and marks it finished.  Readers follow these marks: until
+a batch has its own, only the ``Warehouse`` that is writing it sees its rows.
 """
 
 from __future__ import annotations
@@ -64,6 +65,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.open_batch: int | None = None  # the batch being written through this object
 
     # paths -----------------------------------------------------------------
     def table_path(self, table: str) -> str:
@@ -82,8 +84,15 @@ class Warehouse:
                 out.append(int(m.group(1)))
         return sorted(out)
 
+    def readable_batches(self) -> set[int]:
+        """Finished batches, and the one that this object is writing."""
+        return {*self.batches("load_log")} | ({self.open_batch} - {None})
+
     def snapshot_batch(self, table: str, upto: int) -> int | None:
         found = [b for b in self.batches(table) if b <= upto]
+        if table.removesuffix(CHANGES_SUFFIX) in SNAPSHOT_TABLES:
+            readable = self.readable_batches()
+            found = [b for b in found if b in readable]
         return found[-1] if found else None
 
     def finished_batches(self) -> list[int]:
@@ -109,6 +118,8 @@ class Warehouse:
         if not path_exists(self.spark, self.table_path(table)):
             return self.spark.createDataFrame([], schema)
         df = self.spark.read.schema(schema).parquet(self.table_path(table))
+        if table != "load_log":
+            df = df.where(F.col("batch_id") <= F.lit(max(self.readable_batches(), default=-1)))
         if upto is not None:
             df = df.where(F.col("batch_id") <= F.lit(upto))
         if after is not None:

@@ -4,8 +4,11 @@ UTF-8, comma-separated, one header line, values quoted with '"', backslash as
 escape and ``\\N`` for null.  Writing quotes every value and keeps surrounding
 spaces; reading trims unquoted whitespace, so a quoted value keeps its spaces,
 and an unquoted ``\\N`` or empty field is null while a quoted empty field is an
-empty string.  One dialect is used both ways so a round trip is exact (a value
-that is literally ``\\N`` reads back as null).
+empty string.  Values may hold line breaks.  One dialect is used both ways so a round
+trip is exact (a value that is literally ``\\N`` reads back as null).
+
+A file whose values may hold line breaks is read by one task, so files are
+written with at most FILE_ROWS rows.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 NULL_MARKER = "\\N"
+FILE_ROWS = 1_000_000
 
 _COMMON = {
     "sep": ",",
@@ -30,6 +34,7 @@ def write_canonical_csv(df: DataFrame, path: str) -> None:
     (
         df.write.mode("overwrite")
         .options(**_COMMON)
+        .option("maxRecordsPerFile", FILE_ROWS)
         .option("quoteAll", "true")
         .option("escapeQuotes", "true")
         .option("charToEscapeQuoteEscaping", "\\")
@@ -51,6 +56,7 @@ def read_canonical_csv(
     """
     reader = (
         spark.read.options(**_COMMON)
+        .option("multiLine", "true")
         .option("charToEscapeQuoteEscaping", "\\")
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", "true")

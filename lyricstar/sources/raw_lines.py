@@ -29,6 +29,7 @@ class FeedSpec:
     skip_lines: int
     columns: tuple[str, ...]
     format: str = "csv"  # target format; only csv is converted
+    header: bool = False  # whether a line of field names follows the preamble
 
 
 # The three raw feeds: file name pattern, separator, preamble length and fields.
@@ -83,7 +84,7 @@ def convert_lines(lines: DataFrame, specs=DEFAULT_SPECS) -> DataFrame:
     keep, _ = usable_specs(specs)
     base = _base_name(F.col("file_name"))
     feed = _spec_case(keep, base, lambda s: s.name)
-    skip = _spec_case(keep, base, lambda s: s.skip_lines)
+    skip = _spec_case(keep, base, lambda s: s.skip_lines + s.header)
     sep = _spec_case(keep, base, lambda s: "\\Q" + s.sep + "\\E")
     text = F.regexp_replace(F.col("line"), r"\r\z", "")
     staged = lines.select(
