@@ -584,6 +584,12 @@ def read_during_failed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings[0].unionByName(readings[1])
 
 
+def refresh_with_reverts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact after batches 1-4 where each value is that of the newest delivery, even if an earlier one had it."""
+    root = scratch(spark, "take-back", data_dir)
+    return A.fact_with_codes(run_batches(spark, data_dir, root, upto=4, take_back=True), 4)
+
+
 # lyrics compared --------------------------------------------------------------------
 
 def genre_keywords(spark: SparkSession, data_dir: str) -> DataFrame:

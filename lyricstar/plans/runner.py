@@ -133,12 +133,15 @@ def run_batch(
     stop_after: str | None = None,
     strict_load: bool = False,
     history_only: bool = False,
+    take_back: bool = False,
 ) -> str:
     """Carry one batch through every layer; returns 'applied' or 'already_applied'.
 
     ``stop_after`` stops the batch as a crash there would: 'normalize' after the
     history and entity tables are written, 'dimensions' after the dimensions,
     before the fact.  With ``history_only`` the batch is loaded and staged only.
+    With ``take_back``, a value that returns to an earlier one replaces the newer
+    one; otherwise history knows it already and the newer one stays.
 
     Until the batch is finished, other readers of the warehouse see the state
     before it, and so does ``wh`` itself if the batch fails.
@@ -153,18 +156,20 @@ def run_batch(
         raise RuntimeError(f"batch {b} needs batches {expected} first; finished: {earlier}")
     wh.open_batch = b
     try:
-        _apply(wh, inp, stop_after, strict_load, history_only)
+        _apply(wh, inp, stop_after, strict_load, history_only, take_back)
     finally:
         wh.open_batch = None
     return "applied"
 
 
-def _apply(wh: Warehouse, inp: BatchInput, stop_after: str | None, strict_load: bool, history_only: bool) -> None:
+def _apply(
+    wh: Warehouse, inp: BatchInput, stop_after: str | None, strict_load: bool, history_only: bool, take_back: bool
+) -> None:
     b = inp.batch_id
     wh.undo_batch(b)
     metrics = stages.Metrics()
     stages.load_raw(wh, inp, strict=strict_load, metrics=metrics)
-    staged = stages.stage(wh, inp, metrics=metrics)
+    staged = stages.stage(wh, inp, metrics=metrics, take_back=take_back)
     pending = sum(ins for ins, _ in staged.values())
     if history_only:
         write_log(wh, b, metrics)
@@ -218,6 +223,7 @@ def run_batches(
     root: str,
     upto: int | None = None,
     work_root: str | None = None,
+    take_back: bool = False,
 ) -> Warehouse:
     """Apply every load batch up to ``upto`` that is not applied yet, in order."""
     wh = Warehouse(spark, root)
@@ -228,5 +234,5 @@ def run_batches(
         if wh.is_finished(batch.batch_id):
             continue
         inp = batch_input(spark, data_dir, batch, work_root or f"{root}/_landing")
-        run_batch(wh, inp)
+        run_batch(wh, inp, take_back=take_back)
     return wh

@@ -166,13 +166,29 @@ HISTORY_KEYS = {
 }
 
 
-def stage_rows(kept: DataFrame, history_before: DataFrame, feed: str, loaded_at) -> DataFrame:
-    """The kept rows of a batch not yet in history, with audit columns."""
+def stage_rows(
+    kept: DataFrame, history_before: DataFrame, feed: str, loaded_at, take_back: bool = False
+) -> DataFrame:
+    """The kept rows of a batch not yet in history, with audit columns.
+
+    With ``take_back``, a song, genre or count that returns to an earlier value
+    is a new version too: where the batch's value for a key isn't the current
+    one, all of the key's rows are staged again, so that the choice among them
+    is made from the whole delivery.
+    """
     new = append_unseen(kept, history_before, HISTORY_KEYS[feed])
+    if take_back and feed in CURRENT_VALUES:
+        keys, current = CURRENT_VALUES[feed]
+        # The history of a batch as if it were the only one.
+        now, before = current(kept.withColumn("batch_id", F.lit(0))), current(history_before)
+        same = [now[c].eqNullSafe(before[c]) for c in now.columns]
+        changed = now.join(before, reduce(lambda a, b: a & b, same), "left_anti").toDF(*now.columns)
+        changed = changed.select(*[F.col(c).alias(k) for c, k in zip(now.columns, keys, strict=False)])
+        new = kept.join(changed.unionByName(new.select(*keys)).distinct(), keys, "left_semi")
     return audit_columns(new, F.lit(str(loaded_at)).cast("timestamp_ntz"))
 
 
-def stage(wh: Warehouse, inp: BatchInput, metrics: Metrics | None = None) -> dict:
+def stage(wh: Warehouse, inp: BatchInput, metrics: Metrics | None = None, take_back: bool = False) -> dict:
     """Append each delivered feed's unseen row versions to its history.
 
     Reads only history of earlier batches, so a rerun of the batch rewrites the
@@ -188,7 +204,7 @@ def stage(wh: Warehouse, inp: BatchInput, metrics: Metrics | None = None) -> dic
             rejected = rejected.unionByName(load_rejects.where(F.col("feed") == F.lit("songs")))
         table = STG_TABLES[feed]
         before = wh.history(table).where(F.col("batch_id") < F.lit(b))
-        written = wh.write_batch(stage_rows(kept, before, feed, inp.loaded_at), table, b)
+        written = wh.write_batch(stage_rows(kept, before, feed, inp.loaded_at, take_back), table, b)
         return written.count(), rejected
 
     done = run_parallel(
@@ -315,6 +331,21 @@ def current_song_rows(song_history: DataFrame) -> DataFrame:
     )
 
 
+def current_counts(lyric_history: DataFrame) -> DataFrame:
+    """Each (track, stem) pair's count: the largest in its newest staged batch."""
+    return latest_version(
+        lyric_history, keys=["track_id", "word"], newest=["batch_id", "count"], payload=["count"]
+    )
+
+
+#: The key columns of feeds whose values can return, and what gives each key's current value.
+CURRENT_VALUES = {
+    "songs": (["msd_track_id"], current_song_rows),
+    "genres": (["track_id"], current_genres),
+    "lyrics": (["track_id", "word"], current_counts),
+}
+
+
 def _positive(df: DataFrame, id_col: str) -> DataFrame:
     return df.where(F.col(id_col) != F.lit(UNKNOWN_ID))
 

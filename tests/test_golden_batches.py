@@ -99,3 +99,25 @@ def test_later_batches(spark, warehouse):
     run_batch(wh, batch(spark, 5, SONGS_2, GENRES_2, WORDS_2, LYRICS_5))
     assert sum(r[4] for r in fact_rows(wh, 5)) == 35
     assert wh.batches("dim_artists")[-1] < 5
+
+
+def test_values_that_return_are_taken_back(spark, scratch):
+    """A count goes 4, 6, 4; a song leaves its genre and artist and comes back; several rows per key are weighed whole."""
+    changed = [("TR1", "Other", "First"), *SONGS_1[1:]]
+    deliveries = [
+        (SONGS_1, GENRES_1, [("TR1", "friend", "4"), ("TR2", "the", "5"), ("TR3", "the", "7")]),
+        (changed, [("TR1", "Pop"), ("TR2", "folk")], [("TR1", "friend", "6"), ("TR2", "the", "5"), ("TR2", "the", "3")]),
+        (SONGS_1, GENRES_1, [("TR1", "friend", "4"), ("TR2", "the", "3"), ("TR2", "the", "x")]),
+    ]
+    wh, usual = Warehouse(spark, f"{scratch}/take-back"), Warehouse(spark, f"{scratch}/usual")
+    for b, (songs, genres, lyrics) in enumerate(deliveries, 1):
+        run_batch(wh, batch(spark, b, songs, genres, WORDS_1, lyrics), take_back=True)
+        run_batch(usual, batch(spark, b, songs, genres, WORDS_1, lyrics))
+    assert fact_rows(wh, 2) == [
+        ("TR1", "OTHER", "POP", "friend", 6), ("TR2", "NOVA", "FOLK", "the", 5), ("TR3", "QUILL", None, "the", 7),
+    ]
+    assert fact_rows(wh, 3) == [
+        ("TR1", "NOVA", "FOLK", "friend", 4), ("TR2", "NOVA", "FOLK", "the", 3), ("TR3", "QUILL", None, "the", 7),
+    ]
+    assert ("TR1", "OTHER", "POP", "friend", 6) in fact_rows(usual, 3)
+    assert {(r.batch_id, r["count"]) for r in wh.history("stg_lyrics").where("track_id = 'TR1'").collect()} == {(1, 4), (2, 6), (3, 4)}
