@@ -13,6 +13,8 @@ from lyricstar.session import checkpoint_base
 
 #: Bytes of text that a task works on at once; one longer text makes a group of its own.
 GROUP_BYTES = 4 << 20
+#: Rows of a few numbers that are broadcast, 100 MB at most in memory.
+BROADCAST_ROWS = 2_000_000
 
 
 def column(name: str) -> Column:
@@ -36,6 +38,14 @@ def store(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def broadcast_few(rows: DataFrame) -> DataFrame:
+    """Stored ``rows`` of a few numbers each, marked for a broadcast join if there are at most BROADCAST_ROWS.
+
+    Texts that are joined to them then stay where they are; more rows are joined by a shuffle.
+    """
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def text_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Cut batches of (..., text) into groups of about GROUP_BYTES, the texts as UTF-8 (null: empty)."""
     for batch in batches:

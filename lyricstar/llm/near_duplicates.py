@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lyricstar.llm.common import column, read_table, store, text_groups
+from lyricstar.llm.common import broadcast_few, column, read_table, store, text_groups
 from lyricstar.llm.components import connected_components
 from lyricstar.llm.word_hashes import NOT_SPACE, hash_runs, hash_words, mix
 
@@ -133,7 +133,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
     wanted = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
-    texts = store(docs.join(wanted, "id", "left_semi"))
+    texts = store(docs.join(broadcast_few(store(wanted)), "id", "left_semi"))
     return (
         pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("x")), "a")
         .join(texts.select(F.col("id").alias("b"), F.col("text").alias("y")), "b")
@@ -158,7 +158,7 @@ def _block_pairs(placed: DataFrame, docs: DataFrame) -> DataFrame:
         .select("id", "component", F.struct("home", F.pmod(F.xxhash64("id"), F.col("parts")).alias("part")).alias("block"))
     )
     blocks = store(
-        docs.join(homes, "id").groupBy("block").agg(F.collect_list(F.struct("id", "component", "text")).alias("texts"))
+        docs.join(broadcast_few(homes), "id").groupBy("block").agg(F.collect_list(F.struct("id", "component", "text")).alias("texts"))
     )
     present = store(placed.select("band", "id").join(homes, "id").select("band", "block").distinct())
     meeting = (
