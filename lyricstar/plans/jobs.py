@@ -169,7 +169,7 @@ def stage_against_latest(spark: SparkSession, data_dir: str, upto: int = LAST_RO
     for batch in load_batches(spark, data_dir):
         if batch.batch_id > upto or "songs" not in batch.feeds:
             continue
-        b = batch.batch_id
+        b = wh.open_batch = batch.batch_id  # read back here, never marked finished
         feed = read_feed(spark, data_dir, "songs").where(F.col("batch_id") == b).select(*SONG_COLUMNS)
         kept, _ = prepare_feed(clean_feed(feed, "songs"), "songs")
         hist = wh.history("stg_songs").where(F.col("batch_id") < b)

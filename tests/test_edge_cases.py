@@ -42,6 +42,7 @@ def test_a_blank_last_line_of_an_archive_is_kept():
 
 def test_totals_filter_and_aggregate_the_fact_before_joining_names(spark, scratch):
     wh = Warehouse(spark, scratch)
+    wh.open_batch = 1
     tables = {
         "fct_lyrics_word_counts": [{"song_id": 1, "artist_id": 1, "genre_id": 1, "word_id": 1, "word_count": 2}],
         "dim_words": [{"word_id": 1, "word_code": "la", "word_name": "la"}],
