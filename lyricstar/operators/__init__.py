@@ -12,7 +12,7 @@ from lyricstar.operators.history import (
     validity_intervals,
 )
 from lyricstar.operators.keys import assign_surrogate_keys
-from lyricstar.operators.merge import upsert
+from lyricstar.operators.merge import upsert, upsert_sources
 from lyricstar.operators.changes import apply_changes, count_changes, table_changes
 from lyricstar.operators.quality import (
     check_columns,
@@ -28,6 +28,7 @@ __all__ = [
     "validity_intervals",
     "assign_surrogate_keys",
     "upsert",
+    "upsert_sources",
     "apply_changes",
     "count_changes",
     "table_changes",

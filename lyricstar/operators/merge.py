@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lyricstar.operators.quality import check_primary_key
+
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], strict: bool = False) -> DataFrame:
     """Overwrite matched target rows with the source, insert the rest, keep untouched rows.
@@ -26,3 +28,21 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], strict: bo
         )
     kept = target.join(source.select(*keys), on=list(keys), how="left_anti")
     return kept.unionByName(source.select(*cols))
+
+
+def upsert_sources(
+    target: DataFrame, sources: Mapping[str, DataFrame], keys: Sequence[str]
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Upsert named sources one after another; a source that repeats a key is refused as a whole.
+
+    Returns the table and, for each refused source, its repeated keys with their
+    number of rows ``n``. So no row is overwritten by whichever duplicate comes last.
+    """
+    refused = {}
+    for name, source in sources.items():
+        repeated = check_primary_key(source, keys)
+        if repeated.isEmpty():
+            target = upsert(target, source, keys)
+        else:
+            refused[name] = repeated
+    return target, refused

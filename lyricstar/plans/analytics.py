@@ -10,10 +10,12 @@ execution, which broadcasts the small dimensions at run time.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lyricstar.operators.changes import table_changes
 from lyricstar.plans.storage import Warehouse
 from lyricstar.schemas import UNKNOWN_ID
 
@@ -32,6 +34,10 @@ def fact_with_codes(wh: Warehouse, b: int, known_genres: bool = False) -> DataFr
     fact = wh.snapshot("fct_lyrics_word_counts", b)
     if known_genres:
         fact = fact.where(F.col("genre_id") != F.lit(UNKNOWN_ID))
+    return _with_codes(wh, b, fact)
+
+
+def _with_codes(wh: Warehouse, b: int, fact: DataFrame, *more: str) -> DataFrame:
     songs = wh.snapshot("dim_songs", b).select("song_id", "song_code")
     artists = wh.snapshot("dim_artists", b).select("artist_id", "artist_code")
     genres = wh.snapshot("dim_genres", b).select("genre_id", "genre_code")
@@ -47,10 +53,26 @@ def fact_with_codes(wh: Warehouse, b: int, known_genres: bool = False) -> DataFr
             _code_or_null("genre_id", "genre_code").alias("genre_code"),
             "word_code",
             "word_count",
+            *more,
         )
     )
 
 
+def fact_changes(wh: Warehouse, after: int, upto: int) -> DataFrame:
+    """Net changes of the fact from after batch ``after`` to after batch ``upto``, with natural codes.
+
+    The batches' stored changes tell which keys to look at. Only the buckets of
+    their songs are read, and only their rows compared.
+    """
+    table, keys = "fct_lyrics_word_counts", ["song_id", "word_id"]
+    stored = [wh.snapshot(f"{table}_changes", b) for b in wh.batches(f"{table}_changes") if after < b <= upto]
+    if not stored:
+        stored = [wh.empty(table)]
+    touched = reduce(DataFrame.unionByName, stored).select(*keys).distinct()
+    old, new = (wh.snapshot_of(table, b, touched).join(touched, keys, "left_semi") for b in (after, upto))
+    return _with_codes(wh, upto, table_changes(old, new, keys), "_action", "_is_update")
+
+
 def resolved_fact_view(fact: DataFrame) -> DataFrame:
     """Fact rows whose genre is known; rows of unknown artists stay."""
     return fact.where(F.col("genre_code").isNotNull())

@@ -24,6 +24,8 @@ from lyricstar.operators.quality import check_foreign_key, check_primary_key
 from lyricstar.operators.similarity import similar_sets
 from lyricstar.plans import analytics as A
 from lyricstar.plans import history_views as H
+from lyricstar.plans import reports
+from lyricstar.plans.runner import withdraw_batch as withdraw
 from lyricstar.plans.runner import (
     BatchInterrupted,
     batch_input,
@@ -395,11 +397,7 @@ def entity_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net changes of the lyrics join view from after batch 2 to after batch 3."""
-    wh = warehouse(spark, data_dir, 3)
-    cols = ["song_code", "word_code", "artist_code", "genre_code", "word_count"]
-    old = A.fact_with_codes(wh, 2).select(*cols)
-    new = A.fact_with_codes(wh, 3).select(*cols)
-    return table_changes(old, new, ["song_code", "word_code"])
+    return A.fact_changes(warehouse(spark, data_dir, 3), 2, 3)
 
 
 def apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -590,6 +588,43 @@ def refresh_with_reverts(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.fact_with_codes(run_batches(spark, data_dir, root, upto=4, take_back=True), 4)
 
 
+def withdraw_batch(spark: SparkSession, data_dir: str, batch_id: int = 2) -> DataFrame:
+    """The fact after batches 1-4 as if ``batch_id`` had never landed."""
+    wh = warehouse(spark, data_dir, 4)
+    root = session_work_root(spark, f"without-{batch_id}", _key(data_dir))
+    later = [b for b in load_batches(spark, data_dir) if batch_id < b.batch_id and wh.is_finished(b.batch_id)]
+    deliveries = [batch_input(spark, data_dir, b, root + "/_landing") for b in later]
+    return A.fact_with_codes(withdraw(wh, batch_id, deliveries, root), 4)
+
+
+# reports ----------------------------------------------------------------------------
+
+def word_trend_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word's total in the resolved fact after every batch."""
+    return reports.word_trend(warehouse(spark, data_dir, 4), (1, 2, 3, 4))
+
+
+def artist_genre_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each artist's songs per genre after batches 1-4."""
+    return reports.artist_genre_mix(warehouse(spark, data_dir, 4), 4)
+
+
+def orphan_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long lyric pairs have waited for their song or word, after batches 1-4."""
+    return reports.orphan_age(warehouse(spark, data_dir, 4), 4)
+
+
+def lyrics_snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the fact after batches 1-4 differs from the lyrics that batch 4 delivered."""
+    newest = read_feed(spark, data_dir, "lyrics").where(F.col("batch_id") == 4)
+    return reports.snapshot_drift(warehouse(spark, data_dir, 4), 4, newest)
+
+
+def avg_occurrence_by_full_word(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average count of 'Friend' and 'Enemy', typed in full, in the songs of each genre that contain them."""
+    return reports.avg_occurrence_by_full_word(warehouse(spark, data_dir, 4), 4, ("Friend", "Enemy"))
+
+
 # lyrics compared --------------------------------------------------------------------
 
 def genre_keywords(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,9 @@ and rerun from the start, and overwrites only its own directories.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -236,3 +239,28 @@ def run_batches(
         inp = batch_input(spark, data_dir, batch, work_root or f"{root}/_landing")
         run_batch(wh, inp, take_back=take_back)
     return wh
+
+
+def withdraw_batch(
+    wh: Warehouse, batch_id: int, deliveries: Iterable[BatchInput], root: str, take_back: bool = False
+) -> Warehouse:
+    """The warehouse as if ``batch_id`` had never landed, as a branch of ``wh`` under ``root``.
+
+    Batches before it are shared, not copied. The later ones are applied again from
+    their ``deliveries``, so what only the withdrawn batch brought is gone from
+    every layer, and what it had replaced is back. Codes keep the ids that they
+    had in ``wh``. That stays as it is: readers move over once the branch is
+    complete. An interrupted call goes on where it stopped, and a repeated one
+    changes nothing.
+    """
+    if not wh.is_finished(batch_id):
+        raise ValueError(f"batch {batch_id} isn't in the warehouse")
+    branch = wh.branch(root, batch_id - 1)
+    again = {inp.batch_id: inp for inp in deliveries if inp.batch_id > batch_id}
+    missing = {b for b in wh.finished_batches() if b > batch_id} - set(again)
+    if missing:
+        raise ValueError(f"batches {sorted(missing)} came later and have to be delivered again")
+    again[batch_id] = BatchInput(batch_id, datetime.now())  # nothing was delivered
+    for b in sorted(again):
+        run_batch(branch, again[b], take_back=take_back)
+    return branch

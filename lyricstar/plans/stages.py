@@ -233,21 +233,36 @@ class EntityChange:
     previous: DataFrame
 
 
+def new_ids(codes: DataFrame, given: DataFrame, code_col: str, id_col: str, may_return: bool) -> DataFrame:
+    """Ids of codes that the table lacks: above all ``given`` ones, or with ``may_return`` their own from there."""
+    max_id = given.agg(F.max(id_col)).first()[0] or 0
+    if not may_return:
+        return assign_surrogate_keys(codes, code_col, id_col, max_id)
+    back = codes.join(given, code_col).select(code_col, id_col)
+    never = codes.join(given, code_col, "left_anti")
+    return back.unionByName(assign_surrogate_keys(never, code_col, id_col, max_id))
+
+
+def _given(wh: Warehouse, table: str, id_col: str, code_col: str, b: int) -> DataFrame | None:
+    """Earlier ids of a warehouse that branched from another one; None if the table itself has them all."""
+    return wh.given_ids(table, id_col, code_col, b - 1) if wh.origin else None
+
+
 def normalize_entity(
-    prev: DataFrame, names: DataFrame, id_col: str, code_col: str, name_col: str
+    prev: DataFrame, names: DataFrame, id_col: str, code_col: str, name_col: str, given: DataFrame | None = None
 ) -> EntityChange:
     """Upsert (code, name) rows into an entity table under stable surrogate ids.
 
     Existing codes keep their id and take the new name; new codes get ids above
     every id given so far.  The unknown member (id -1) never matches a natural
-    key, so a real code equal to the sentinel gets its own id.
+    key, so a real code equal to the sentinel gets its own id.  ``given`` holds
+    ids of codes that may be missing now and take them again when they return.
     """
     existing = prev.where(F.col(id_col) != F.lit(UNKNOWN_ID))
     names = names.select(code_col, name_col)
     known = names.join(existing.select(code_col, id_col), code_col, "inner")
     fresh = names.join(existing.select(code_col), code_col, "left_anti")
-    max_id = existing.agg(F.max(id_col)).first()[0] or 0
-    ids = assign_surrogate_keys(fresh.select(code_col), code_col, id_col, max_id)
+    ids = new_ids(fresh.select(code_col), existing if given is None else given, code_col, id_col, given is not None)
     source = known.select(id_col, code_col, name_col).unionByName(
         fresh.join(ids, code_col).select(id_col, code_col, name_col)
     )
@@ -279,7 +294,10 @@ def normalize_words(wh: Warehouse, b: int, metrics=None) -> EntityChange | None:
     if delta.isEmpty():
         return None
     names = canonicalize_names(delta, F.col("word_code"), "word_name", "word_code", "word_name")
-    change = normalize_entity(wh.snapshot("t_words", b - 1), names, "word_id", "word_code", "word_name")
+    change = normalize_entity(
+        wh.snapshot("t_words", b - 1), names, "word_id", "word_code", "word_name",
+        _given(wh, "t_words", "word_id", "word_code", b),
+    )
     return _write_entity(wh, change, "t_words", b, "word_id", metrics)
 
 
@@ -291,7 +309,8 @@ def normalize_artists(wh: Warehouse, b: int, metrics=None) -> EntityChange | Non
         delta, upper_code("msd_artist_name"), "msd_artist_name", "artist_code", "artist_name"
     )
     change = normalize_entity(
-        wh.snapshot("t_artists", b - 1), names, "artist_id", "artist_code", "artist_name"
+        wh.snapshot("t_artists", b - 1), names, "artist_id", "artist_code", "artist_name",
+        _given(wh, "t_artists", "artist_id", "artist_code", b),
     )
     return _write_entity(wh, change, "t_artists", b, "artist_id", metrics)
 
@@ -302,7 +321,8 @@ def normalize_genres(wh: Warehouse, b: int, metrics=None) -> EntityChange | None
         return None
     names = canonicalize_names(delta, upper_code("genre"), "genre", "genre_code", "genre_name")
     change = normalize_entity(
-        wh.snapshot("t_genres", b - 1), names, "genre_id", "genre_code", "genre_name"
+        wh.snapshot("t_genres", b - 1), names, "genre_id", "genre_code", "genre_name",
+        _given(wh, "t_genres", "genre_id", "genre_code", b),
     )
     return _write_entity(wh, change, "t_genres", b, "genre_id", metrics)
 
@@ -390,8 +410,10 @@ def normalize_songs(wh: Warehouse, b: int, metrics=None) -> EntityChange | None:
     rows = with_genre.unionByName(regenred)
     known = rows.join(existing.select("song_code", "song_id"), "song_code", "inner")
     fresh = rows.join(existing.select("song_code"), "song_code", "left_anti")
-    max_id = existing.agg(F.max("song_id")).first()[0] or 0
-    ids = assign_surrogate_keys(fresh.select("song_code"), "song_code", "song_id", max_id)
+    given = _given(wh, "t_songs", "song_id", "song_code", b)
+    ids = new_ids(
+        fresh.select("song_code"), existing if given is None else given, "song_code", "song_id", given is not None
+    )
     cols = ["song_id", "artist_id", "genre_id", "song_code", "song_title"]
     source = known.select(*cols).unionByName(fresh.join(ids, "song_code").select(*cols))
     change = EntityChange(upsert(prev, source, ["song_id"]), source, prev)
@@ -437,8 +459,7 @@ def normalize_lyrics(wh: Warehouse, b: int, metrics=None) -> DataFrame | None:
     source = wh.write_batch(resolved, "t_lyrics_changes", b)
     if source.isEmpty():
         return None  # the table stays as it is
-    prev = wh.snapshot("t_lyrics", b - 1)
-    wh.write_batch(upsert(prev, source, keys), "t_lyrics", b)
+    prev = wh.merge_batch(source, "t_lyrics", keys, b)
     if metrics is not None:
         m = count_changes(prev.join(source.select(*keys), keys, "left_semi"), source, keys).first()
         metrics.add("t_lyrics", m.inserted, m.updated, m.deleted)
@@ -490,7 +511,6 @@ def refresh_fact(
     if songs is None and lyrics is None:
         return None
     songs_now = wh.snapshot("t_songs", b)
-    lyrics_now = wh.snapshot("t_lyrics", b)
     parts = []
     if lyrics is not None:
         parts.append(lyrics.select("song_id", "word_id", "count"))
@@ -502,6 +522,7 @@ def refresh_fact(
             | (F.col("n.artist_id") != F.col("o.artist_id"))
             | (F.col("n.genre_id") != F.col("o.genre_id"))
         ).select("song_id")
+        lyrics_now = wh.snapshot_of("t_lyrics", b, moved)
         parts.append(lyrics_now.join(moved, "song_id", "left_semi").select("song_id", "word_id", "count"))
     after_pairs = reduce(DataFrame.unionByName, parts).dropDuplicates(FACT_KEYS)
     after = after_pairs.join(songs_now.select("song_id", "artist_id", "genre_id"), "song_id").select(
@@ -510,11 +531,9 @@ def refresh_fact(
     after = wh.write_batch(after, "fct_lyrics_word_counts_changes", b)
     if after.isEmpty():
         return None
-    prev = wh.snapshot("fct_lyrics_word_counts", b - 1)
-    fact = prev.join(after.select(*FACT_KEYS), FACT_KEYS, "left_anti").unionByName(after)
-    written = wh.write_batch(fact, "fct_lyrics_word_counts", b)
+    prev = wh.merge_batch(after, "fct_lyrics_word_counts", FACT_KEYS, b)
     if metrics is not None:
         old_rows = prev.join(after.select(*FACT_KEYS), FACT_KEYS, "left_semi")
         m = count_changes(old_rows, after, FACT_KEYS).first()
         metrics.add("fct_lyrics_word_counts", m.inserted, m.updated, m.deleted)
-    return written
+    return wh.snapshot("fct_lyrics_word_counts", b)

@@ -9,21 +9,37 @@ only batch N's directories and reads only earlier batches, so a crash between
 two writes is repaired by rerunning the batch, also with other input.  No transaction log is kept: the
 ``load_log`` partition of a batch is written last and marks it finished.  Readers follow these marks: until
 a batch has its own, only the ``Warehouse`` that is writing it sees its rows.
+
+The two tables that grow with the lyrics are split by a hash of the song into
+buckets.  A batch writes only the buckets that it changes; its manifest tells
+for every bucket which batch holds the newest rows.
+
+A warehouse can branch from another one: it shares the other's batches up to
+some point without copying them, and holds its own from there on.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from lyricstar.schemas import CHANGES_SUFFIX, HISTORY_TABLES, SNAPSHOT_TABLES, layer_of, schema_of
+from lyricstar.operators.merge import upsert
+from lyricstar.schemas import CHANGES_SUFFIX, HISTORY_TABLES, SNAPSHOT_TABLES, UNKNOWN_ID, layer_of, schema_of
 from lyricstar.session import checkpoint_base, ensure_checkpoint_dir
 
 _BATCH_DIR = re.compile(r"^batch_id=(-?\d+)$")
+#: Tables that are split into buckets, and the column whose hash gives the bucket.
+BUCKETED = {"t_lyrics": "song_id", "fct_lyrics_word_counts": "song_id"}
+#: Buckets of a new table. Take more where a bucket would outgrow what a batch should rewrite for one song.
+BUCKETS = 32
+_MANIFEST = "_buckets.json"
+_ORIGIN = "_origin.json"
 
 
 def session_work_root(spark: SparkSession, name: str, key: str) -> str:
@@ -55,29 +71,76 @@ def list_dir(spark: SparkSession, path: str) -> list[tuple[str, bool, int, int]]
     ]
 
 
+def _write_json(spark: SparkSession, path: str, value) -> None:
+    fs, p = _fs(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(json.dumps(value).encode()))
+    finally:
+        out.close()
+
+
+def _read_json(spark: SparkSession, path: str):
+    """The value of a small JSON file, or None if there is no such file."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    source = fs.open(p)
+    try:
+        return json.loads(bytes(source.readAllBytes()))
+    finally:
+        source.close()
+
+
 def with_batch(schema: StructType) -> StructType:
     return StructType(list(schema.fields) + [StructField("batch_id", LongType(), True)])
 
 
+def _bucket(column: str, buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(column), F.lit(buckets)).cast("int")
+
+
+def _buckets_of(rows: DataFrame, column: str, buckets: int) -> list[int]:
+    """The buckets that hold the rows' songs, at most ``buckets`` numbers."""
+    return sorted(r.bucket for r in rows.select(_bucket(column, buckets).alias("bucket")).distinct().collect())
+
+
 class Warehouse:
     """Paths and reads/writes of one warehouse rooted at ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
         self.open_batch: int | None = None  # the batch being written through this object
+        origin = _read_json(spark, f"{self.root}/{_ORIGIN}")
+        #: The warehouse that this one branched from, and the last batch that both share.
+        self.origin = Warehouse(spark, origin["root"], buckets) if origin else None
+        self.shared = origin["shared"] if origin else -1
+
+    def branch(self, root: str, shared: int) -> Warehouse:
+        """A warehouse at ``root`` with this one's batches up to ``shared``, which stay where they are."""
+        origin = {"root": self.root, "shared": shared}
+        found = _read_json(self.spark, f"{root.rstrip('/')}/{_ORIGIN}")
+        if found is None:
+            _write_json(self.spark, f"{root.rstrip('/')}/{_ORIGIN}", origin)
+        elif found != origin:
+            raise ValueError(f"{root} is a branch of {found['root']} after batch {found['shared']}")
+        return Warehouse(self.spark, root, self.buckets)
 
     # paths -----------------------------------------------------------------
     def table_path(self, table: str) -> str:
         return f"{self.root}/{layer_of(table)}/{table}"
 
     def batch_path(self, table: str, batch_id: int) -> str:
+        if self.origin is not None and batch_id <= self.shared:
+            return self.origin.batch_path(table, batch_id)
         return f"{self.table_path(table)}/batch_id={batch_id}"
 
     # batches ---------------------------------------------------------------
     def batches(self, table: str) -> list[int]:
         """Batches with a finished (``_SUCCESS``) directory for ``table``."""
-        out = []
+        out = [b for b in self.origin.batches(table) if b <= self.shared] if self.origin else []
         for name, is_dir, _, _ in list_dir(self.spark, self.table_path(table)):
             m = _BATCH_DIR.match(name)
             if is_dir and m and path_exists(self.spark, f"{self.table_path(table)}/{name}/_SUCCESS"):
@@ -110,14 +173,43 @@ class Warehouse:
         b = self.snapshot_batch(table, upto)
         if b is None:
             return self.empty(table)
+        if table in BUCKETED and (held := self._manifest(table, b)) is not None:
+            return self._read_buckets(table, held, range(len(held)))
         return self.spark.read.schema(schema_of(table)).parquet(self.batch_path(table, b))
 
+    def snapshot_of(self, table: str, upto: int, rows: DataFrame) -> DataFrame:
+        """The buckets of a table after batch ``upto`` that can hold the songs in ``rows``."""
+        b = self.snapshot_batch(table, upto)
+        held = None if b is None else self._manifest(table, b)
+        if held is None:
+            return self.snapshot(table, upto)
+        return self._read_buckets(table, held, _buckets_of(rows, BUCKETED[table], len(held)))
+
+    def _manifest(self, table: str, batch_id: int) -> list[int | None] | None:
+        """For each bucket the batch that holds its rows; None for a table that isn't split yet."""
+        return _read_json(self.spark, f"{self.batch_path(table, batch_id)}/{_MANIFEST}")
+
+    def _read_buckets(self, table: str, held: list[int | None], buckets: Sequence[int]) -> DataFrame:
+        paths = [f"{self.batch_path(table, held[k])}/bucket={k}" for k in buckets if held[k] is not None]
+        return self.spark.read.schema(schema_of(table)).parquet(*paths) if paths else self.empty(table)
+
+    def given_ids(self, table: str, id_col: str, code_col: str, upto: int) -> DataFrame:
+        """Ids that codes have, or once had in the warehouse that this one branched from."""
+        own = self.snapshot(table, upto).where(F.col(id_col) != F.lit(UNKNOWN_ID)).select(id_col, code_col)
+        if self.origin is None:
+            return own
+        newest = max(self.origin.batches("load_log"))
+        return own.unionByName(self.origin.given_ids(table, id_col, code_col, newest)).distinct()
+
     def history(self, table: str, upto: int | None = None, after: int | None = None) -> DataFrame:
         """Rows of an append-only table with ``batch_id``; filters prune partitions."""
         schema = with_batch(schema_of(table))
-        if not path_exists(self.spark, self.table_path(table)):
-            return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(schema).parquet(self.table_path(table))
+        if path_exists(self.spark, self.table_path(table)):
+            df = self.spark.read.schema(schema).parquet(self.table_path(table))
+        else:
+            df = self.spark.createDataFrame([], schema)
+        if self.origin is not None:
+            df = self.origin.history(table, upto=self.shared).unionByName(df)
         if table != "load_log":
             df = df.where(F.col("batch_id") <= F.lit(max(self.readable_batches(), default=-1)))
         if upto is not None:
@@ -140,6 +232,28 @@ class Warehouse:
         df.select(*cols).write.mode("overwrite").parquet(self.batch_path(table, batch_id))
         return self.spark.read.schema(schema_of(table)).parquet(self.batch_path(table, batch_id))
 
+    def merge_batch(self, changes: DataFrame, table: str, keys: Sequence[str], batch_id: int) -> DataFrame:
+        """Upsert stored ``changes`` into a bucketed table; returns the rows before, of the buckets concerned.
+
+        Only these buckets are read and written. ``changes`` holds one row per key.
+        """
+        b = self.snapshot_batch(table, batch_id - 1)
+        held = None if b is None else self._manifest(table, b)
+        if held is None:  # not split yet: every bucket is written
+            before, held = self.snapshot(table, batch_id - 1), [None] * self.buckets
+            touched = range(self.buckets)
+        else:
+            touched = _buckets_of(changes, BUCKETED[table], len(held))
+            before = self._read_buckets(table, held, touched)
+        path = self.batch_path(table, batch_id)
+        bucket = _bucket(BUCKETED[table], len(held))
+        rows = upsert(before, changes, keys).withColumn("bucket", bucket).hint("rebalance", F.col("bucket"))
+        rows.write.partitionBy("bucket").mode("overwrite").parquet(path)
+        written = {name for name, is_dir, _, _ in list_dir(self.spark, path) if is_dir}
+        now = [batch_id if f"bucket={k}" in written else held[k] for k in range(len(held))]
+        _write_json(self.spark, f"{path}/{_MANIFEST}", now)
+        return before
+
     def undo_batch(self, batch_id: int) -> list[str]:
         """Take back what an unfinished attempt at a batch has written; returns the tables concerned.
 
@@ -150,6 +264,11 @@ class Warehouse:
         tables += [t + suffix for t in SNAPSHOT_TABLES for suffix in ("", CHANGES_SUFFIX)]
         found = [t for t in tables if path_exists(self.spark, self.batch_path(t, batch_id))]
         for table in found:
+            last = self.snapshot_batch(table, batch_id - 1) if table in BUCKETED else None
+            if last is not None and (held := self._manifest(table, last)) is not None:
+                self.write_batch(self.empty(table), table, batch_id)
+                _write_json(self.spark, f"{self.batch_path(table, batch_id)}/{_MANIFEST}", held)
+                continue
             before = self.snapshot(table, batch_id - 1) if table in SNAPSHOT_TABLES else self.empty(table)
             self.write_batch(before, table, batch_id)
         return found

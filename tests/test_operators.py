@@ -10,6 +10,7 @@ from lyricstar.operators import (
     latest_version,
     table_changes,
     upsert,
+    upsert_sources,
     validity_intervals,
 )
 
@@ -96,3 +97,14 @@ def test_validity_intervals_with_a_hot_key_split_over_partitions(spark):
         last = t == 1990
         assert out[i] == ((None, True) if last else (t + 10, False))
     assert all(out[i] == (None, True) for i, _, _ in cold)
+
+
+def test_a_source_with_repeated_keys_is_refused_whole(spark):
+    def rows(*r):
+        return spark.createDataFrame(r, "k long, v string")
+
+    table, refused = upsert_sources(
+        rows((1, "a"), (2, "b")), {"x": rows((2, "x"), (3, "x")), "y": rows((1, "y"), (4, "y"), (4, "y")), "z": rows((3, "z"))}, ["k"]
+    )
+    assert sorted(map(tuple, table.collect())) == [(1, "a"), (2, "x"), (3, "z")]
+    assert {name: [tuple(r) for r in found.collect()] for name, found in refused.items()} == {"y": [(4, 2)]}
