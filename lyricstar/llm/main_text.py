@@ -1,8 +1,8 @@
 """The main text of web pages, by a linear-chain conditional random field over blocks.
 
 A page is cut into its leaf blocks: stretches of text between block elements.
-Features of a block are the tags and class names around it and the shape of
-its text. The field weighs them together with whether the neighbours are main
+Features of a block are the tags and class names around it, those of the two
+nearest elements once more, and the shape of its text. The field weighs them together with whether the neighbours are main
 text, and the Viterbi path decides for all blocks of a page at once.
 """
 
@@ -39,23 +39,25 @@ NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]
 class Block:
     text: str
     around: frozenset[str]
+    near: frozenset[str]
     linked: float
 
 
 def blocks(page: str) -> list[Block]:
     """Leaf blocks in page order: decoded, with single spaces; never empty."""
     found: list[Block] = []
-    open_tags: list[tuple[str, frozenset[str]]] = []
+    open_tags: list[tuple[str, frozenset[str], frozenset[str]]] = []  # tag, names of it and all around it, its own
     parts: list[str] = []
     linked = in_link = 0
     around: frozenset[str] = frozenset()
+    near: frozenset[str] = frozenset()
 
     def close() -> None:
         nonlocal linked
         if parts:
             text = " ".join(unescape("".join(parts)).split())
             if text:
-                found.append(Block(text, around, min(1.0, linked / len(text))))
+                found.append(Block(text, around, near, min(1.0, linked / len(text))))
             parts.clear()
         linked = 0
 
@@ -86,8 +88,9 @@ def blocks(page: str) -> list[Block]:
             names = {f"<{tag}>"}
             for value in NAMES.findall(m[4]):
                 names.update(re.findall(r"[a-z]+", "".join(value).lower()))
-            open_tags.append((tag, (open_tags[-1][1] if open_tags else frozenset()) | names))
+            open_tags.append((tag, (open_tags[-1][1] if open_tags else frozenset()) | names, frozenset(names)))
         around = open_tags[-1][1] if open_tags else frozenset()
+        near = frozenset().union(*(own for _, _, own in open_tags[-2:]))
     parts.append(page[at:])
     close()
     return found
@@ -97,7 +100,7 @@ def features(block: Block) -> list[str]:
     text = block.text
     words = text.count(" ") + 1
     return [
-        "always", *block.around, f"words {min(words, 64).bit_length()}", f"linked {round(block.linked * 3)}",
+        "always", *block.around, *(f"in {n}" for n in block.near), f"words {min(words, 64).bit_length()}", f"linked {round(block.linked * 3)}",
         f"ends {text[-1] in '.!?:;\"”»…'}", f"commas {min(text.count(','), 3)}",
         f"mark {text[0] in '©®' or 'opyright' in text[:40]}",
     ]

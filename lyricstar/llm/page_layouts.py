@@ -11,7 +11,10 @@ MAIN_BLOCKS = ("h1", "h2", "p", "p", "p", "p", "p b", "li", "blockquote p", "pre
 OTHER = {
     "before": """nav ul li a|header div.logo|header h1|div.menu a|div.navbar ul li a|div.ad|div.advert p|div.banner|
 div.cookie-notice p|div.breadcrumb a|form.search label|header p|div.topbar span|div.notice p|div.alert""",
-    "within": "div.ad|aside p|div.sponsored p|div.related ul li a|div.share a|form.newsletter p|div.promo",
+    "within": """div.ad|aside p|aside div p|aside h3|aside ul li a|aside|div.sponsored p|div.related ul li a|div.share a|form.newsletter p|
+form p|form label|form button|div.promo|div.sidebar p|nav a|nav ul li a|footer p|div.newsletter p|div.subscribe p|
+section.comments p|section.comments h3|section.comments div.comment p|div.comments p|div.comments div.comment p|
+div.comments ul li p|ol.comments li p|section.responses p""",
     "after": """section.comments div.comment p|div.comments ul li p|div.comment p|aside div.widget|aside.sidebar ul li a|div.sidebar p|
 div.related ul li a|div.ad|form.reply label|form.login button|footer p|footer|div.footer a|div.copyright|
 div.newsletter p|div.cookie-banner p|div.subscribe p""",
@@ -56,7 +59,7 @@ def labelled_pages() -> list[tuple[str, set[str]]]:
             text = _text(rng, rng.choice([1, 5, 12, 30, 60, 120]))
             main.add(text)
             inner += _element("h1" if k == 0 and rng.random() < 0.7 else rng.choice(MAIN_BLOCKS), text)
-            if rng.random() < 0.06:
+            if rng.random() < 0.15:
                 inner += other("within")
         body = other("before") + _element(rng.choice(MAIN), inner) + other("after")
         if rng.random() < 0.5:

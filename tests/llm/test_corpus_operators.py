@@ -228,6 +228,11 @@ def test_notices_without_licence_words_and_wrapped_ones(spark):
     assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == [(k, t, f) for k, (t, f) in enumerate(texts.items())]
 
 
+@pytest.fixture(scope="module")
+def field():
+    return main_text.fit(page_layouts.labelled_pages())
+
+
 def test_main_text_of_pages_that_were_not_learnt():
     pages = page_layouts.labelled_pages()
     field = main_text.fit(pages[:300])
@@ -237,6 +242,17 @@ def test_main_text_of_pages_that_were_not_learnt():
     assert field.main_blocks(page) == ["A & b", "One two three.", "Four"] and field.main_blocks("") == []
 
 
+@pytest.mark.parametrize("other", [
+    "<aside><p>Subscribe to our newsletter now.</p></aside>",
+    '<section class="comments"><p>Great article, thank you for it!</p></section>',
+    '<form action="/x"><p>Leave your address</p><button>Send</button></form>',
+    '<div class="comments"><h3>Comments</h3><div class="comment"><p>I do not agree, since the river never rose so far.</p></div></div>',
+])
+def test_other_text_within_an_article_is_left_out(field, other):
+    page = f"<nav><a>Home</a></nav><article><h1>The river</h1><p>It rained for days, and it rose.</p>{other}<p>Then the sun came out.</p></article>"
+    assert field.main_blocks(page) == ["The river", "It rained for days, and it rose.", "Then the sun came out."]
+
+
 def test_urls(spark):
     urls = ["http://A.example.net/en/1?x", "https://b.example.net/de/", "http://x.example.org/fr/2", "nothing", None,
             "http://casino-bonus.example.com/en/", "http://garden.example.com/en/#a"]
