@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 
 from lyricstar.llm.common import column, read_table, text_groups
 
-#: Labelled texts of each class that are fetched for the model at most, and the characters used of each.
+#: Labelled texts of each class that are fetched for the model at most.
 SAMPLE_TEXTS = 2_000
-SAMPLE_CHARS = 16_000
 DICTIONARY_BYTES = 112 << 10
 #: Bytes of a text that can enter a dictionary.
 DICTIONARY_SHARE = 4_000
@@ -128,7 +127,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame) -> tuple[list[bytes], li
         part = part.orderBy(order, "doc_id").limit(SAMPLE_TEXTS)
         chosen = part if chosen is None else chosen.unionByName(part)
     rows = (
-        docs.select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+        docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")  # at most twice SAMPLE_TEXTS rows
         .where("text is not null").distinct().orderBy(order, "doc_id", "text").limit(2 * SAMPLE_TEXTS).collect()
     )
