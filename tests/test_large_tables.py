@@ -1,4 +1,4 @@
-"""Loads planned as for tables that are too large to be sent to every executor.
+"""Loads and comparisons planned as for tables that are too large to be sent to every executor.
 
 The rows are made up for the test.
 """
@@ -6,7 +6,7 @@ The rows are made up for the test.
 import pytest
 from pyspark.sql import functions as F
 
-from lyricstar.operators import upsert
+from lyricstar.operators import similarity, upsert
 from lyricstar.plans.runner import run_batch, withdraw_batch
 from lyricstar.plans.storage import Warehouse
 
@@ -39,3 +39,12 @@ def test_well_compressed_rows_are_not_broadcast(spark, scratch):
     changes = wh.write_batch(rows, "t_lyrics_changes", 1)
     plan = upsert(changes, changes, ["song_id", "word_id"])._jdf.queryExecution().sparkPlan().toString()
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_sets_that_share_a_minor_item_are_not_compared(spark):
+    """All 300 sets have one item in common, and it is the rarest of each."""
+    rows = [(s, f"common{k} of {s % 3}", 30) for s in range(300) for k in range(s % 7, s % 7 + 3)] + [(s, "rare", 1) for s in range(300)]
+    sets = spark.createDataFrame(rows, "set long, item string, w long")
+    similar = similarity.similar_sets(sets, "set", "item", "w", 0.9).count()
+    assert similar == sum(a % 21 == b % 21 for b in range(300) for a in range(b))
+    assert similarity.possible_pairs(sets, 0.9).count() < 2 * similar
