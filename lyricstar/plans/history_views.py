@@ -24,18 +24,19 @@ def pending_rows(feed_rows: DataFrame, feed: str) -> DataFrame:
     """Rows each batch of a feed would stage, and would reject, given all earlier batches.
 
     ``feed_rows`` holds ``batch_id`` and the feed's text columns.  A kept row is
-    pending when no earlier batch holds an equal kept row: the first batch of
-    each distinct row version is computed by one aggregation, so every batch is
-    answered at once without replaying the loads.
+    pending when no earlier batch holds an equal kept row: rows are counted per
+    row version and batch, and each version's count in its first batch is kept, so
+    every batch is answered at once without replaying the loads or joining the
+    feed to itself.
     Output: ``batch_id, pending, rejected``.
     """
     cols = FEED_COLUMNS[feed]
     cleaned = feed_rows.select("batch_id", *[clean_text(c).alias(c) for c in cols])
     kept, rejected = _split_with_batch(cleaned, feed)
     keys = HISTORY_KEYS[feed]
-    first = kept.groupBy(*keys).agg(F.min("batch_id").alias("_first"))
-    staged = kept.join(first, keys).where(F.col("batch_id") == F.col("_first"))
-    pend = staged.groupBy("batch_id").agg(F.count(F.lit(1)).alias("pending"))
+    counted = kept.groupBy(*keys, "batch_id").agg(F.count(F.lit(1)).alias("_rows"))
+    first = counted.groupBy(*keys).agg(F.min_by("_rows", "batch_id").alias("_rows"), F.min("batch_id").alias("batch_id"))
+    pend = first.groupBy("batch_id").agg(F.sum("_rows").alias("pending"))
     rej = rejected.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rejected"))
     batches = feed_rows.select("batch_id").distinct()
     return (

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lyricstar.operators import similarity, upsert
+from lyricstar.plans.history_views import pending_rows
 from lyricstar.plans.runner import run_batch, withdraw_batch
 from lyricstar.plans.storage import Warehouse
 
@@ -48,3 +49,10 @@ def test_sets_that_share_a_minor_item_are_not_compared(spark):
     similar = similarity.similar_sets(sets, "set", "item", "w", 0.9).count()
     assert similar == sum(a % 21 == b % 21 for b in range(300) for a in range(b))
     assert similarity.possible_pairs(sets, 0.9).count() < 2 * similar
+
+
+def test_pending_rows_do_not_join_the_feed_to_itself(spark):
+    feed = [(1, "a", "Pop"), (1, "a", "Pop"), (2, "a", "Pop"), (2, "b", "Pop"), (3, "b", None)]
+    found = pending_rows(spark.createDataFrame(feed, "batch_id long, track_id string, genre string"), "genres")
+    assert sorted(map(tuple, found.collect())) == [(1, 2, 0), (2, 1, 0), (3, 0, 1)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 2  # the counts to the batches
