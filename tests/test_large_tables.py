@@ -6,7 +6,7 @@ The rows are made up for the test.
 import pytest
 from pyspark.sql import functions as F
 
-from lyricstar.operators import similarity, upsert
+from lyricstar.operators import assign_surrogate_keys, similarity, upsert
 from lyricstar.plans.history_views import pending_rows
 from lyricstar.plans.runner import run_batch, withdraw_batch
 from lyricstar.plans.storage import Warehouse
@@ -42,6 +42,15 @@ def test_well_compressed_rows_are_not_broadcast(spark, scratch):
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
 
 
+def test_codes_left_by_a_join_all_get_an_id(spark, no_broadcast):
+    """The join has dealt out its rows by code already, and Spark merges small partitions of it."""
+    delivered = spark.range(60_000).select(F.concat(F.lit("a track of the test "), "id").alias("code"), F.sha2(F.col("id").cast("string"), 512).alias("title"))
+    known = delivered.where("code like '%7'")
+    fresh = delivered.join(known.select("code"), "code", "left_anti")
+    ids = assign_surrogate_keys(fresh.select("code"), "code", "id", 10)
+    assert sorted(r.id for r in fresh.join(ids, "code").collect()) == list(range(11, 54_011))
+
+
 def test_sets_that_share_a_minor_item_are_not_compared(spark):
     """All 300 sets have one item in common, and it is the rarest of each."""
     rows = [(s, f"common{k} of {s % 3}", 30) for s in range(300) for k in range(s % 7, s % 7 + 3)] + [(s, "rare", 1) for s in range(300)]
