@@ -42,6 +42,18 @@ def test_well_compressed_rows_are_not_broadcast(spark, scratch):
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
 
 
+def test_lyrics_are_joined_once_for_both_tables(spark, scratch, monkeypatch):
+    plans, write = {}, Warehouse.write_batch
+
+    def seen(wh, df, table, batch_id):
+        plans[table, batch_id] = df._jdf.queryExecution().executedPlan().toString()
+        return write(wh, df, table, batch_id)
+
+    monkeypatch.setattr(Warehouse, "write_batch", seen)
+    run_batch(Warehouse(spark, scratch), batch(spark, 1, SONGS_1, GENRES_1, WORDS_1, LYRICS_1))
+    assert all("InMemoryTableScan" in plans[table, 1] for table in ("t_lyric_orphans", "t_lyrics_changes"))
+
+
 def test_codes_left_by_a_join_all_get_an_id(spark, no_broadcast):
     """The join has dealt out its rows by code already, and Spark merges small partitions of it."""
     delivered = spark.range(60_000).select(F.concat(F.lit("a track of the test "), "id").alias("code"), F.sha2(F.col("id").cast("string"), 512).alias("title"))
