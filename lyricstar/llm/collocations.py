@@ -190,10 +190,12 @@ def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
             words = _Words(texts, languages)
             for row, n in enumerate(np.bincount(words.row, minlength=len(texts)).tolist()):
                 totals[languages[row]] = totals.get(languages[row], 0) + n
+            distinct, which = np.unique(words.ids, return_inverse=True)
+            numbers = np.array(distinct.tolist(), object)  # all phrases with a word share one Python number for it
             for length, places, ids in words.phrases(PHRASE_WORDS, shared.value, PHRASE_WORDS):
                 _, first, counts = np.unique(ids, return_index=True, return_counts=True)
                 places = places[first]
-                phrases = list(zip(*(words.ids[places + k].tolist() for k in range(length)), strict=True))
+                phrases = list(zip(*(numbers[which[places + k]].tolist() for k in range(length)), strict=True))
                 if length == 1:
                     names.update(
                         (w, (languages[words.row[at]], words.word(at)))
