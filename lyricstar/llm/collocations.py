@@ -45,23 +45,24 @@ class PhraseTrie:
     def __init__(self) -> None:
         self._containers: dict[tuple[int, ...], dict[tuple[int, ...], int]] = {}
         self._burst: set[int] = set()
-        self._added = 0
+        self._held = 0
 
     @property
     def full(self) -> bool:
-        return self._added >= TRIE_PHRASES
+        return self._held >= TRIE_PHRASES
 
     def add(self, phrases: list[tuple[int, ...]], counts: list[int]) -> None:
         containers, burst = self._containers, self._burst
         for phrase, n in zip(phrases, counts, strict=True):
             path = phrase[: 2 if phrase[0] in burst else 1]
             held = containers.setdefault(path, {})
+            before = len(held)
             held[phrase] = held.get(phrase, 0) + n
+            self._held += len(held) - before
             if len(held) > CONTAINER_PHRASES and len(path) == 1:
                 burst.add(phrase[0])
                 for longer, m in containers.pop(path).items():
                     containers.setdefault(longer[:2], {})[longer] = m
-        self._added += len(phrases)
 
     def spill(self) -> Iterator[tuple[list[tuple[int, ...]], list[int]]]:
         """Every subtree's phrases in order, with their counts; the trie is empty afterwards."""
@@ -134,7 +135,11 @@ class _Words:
 
 
 def _frequent(docs: DataFrame, lengths: range, seen: np.ndarray | None, least: int) -> np.ndarray:
-    """A filter of FILTER_BITS bits with the ids of frequent phrases of ``lengths`` words; ``seen`` has the shorter ones."""
+    """A filter of FILTER_BITS bits with the ids of frequent phrases of ``lengths`` words; ``seen`` has the shorter ones.
+
+    Ids are counted by their lower 32 bits, which halves what is shuffled. Phrases
+    that share them only let each other through the filter.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(seen)  # 8 MB at most
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,11 +147,11 @@ def _frequent(docs: DataFrame, lengths: range, seen: np.ndarray | None, least: i
             words = _Words(texts, batch.column("lang").to_pylist())
             for length, _, ids in words.phrases(lengths[-1], shared.value, lengths[0] - 1):
                 if length in lengths:
-                    ids, counts = np.unique(ids, return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(ids.view(np.int64)), pa.array(counts)], ["phrase", "n"])
+                    ids, counts = np.unique(ids.astype(np.uint32), return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(ids.view(np.int32)), pa.array(counts)], ["phrase", "n"])
 
     slot = F.col("phrase").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
-    counted = docs.mapInArrow(count, "phrase long, n long").groupBy("phrase").agg(F.sum("n").alias("n"))
+    counted = docs.mapInArrow(count, "phrase int, n long").groupBy("phrase").agg(F.sum("n").alias("n"))
     parts = (
         counted.where(F.col("n") >= least).select(slot.alias("slot"))
         .groupBy(F.shiftright("slot", 15).alias("part"))
@@ -165,8 +170,8 @@ def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
     Words are phrases of one word, and the empty phrase counts all words of a language.
     """
     seen = _frequent(docs, range(1, 2), None, least)
-    seen = seen | _frequent(docs, range(2, 3), seen, least)
-    seen = seen | _frequent(docs, range(3, PHRASE_WORDS + 1), seen, least)
+    for lengths in (range(2, 3), range(3, 4), range(4, PHRASE_WORDS + 1)):
+        seen = seen | _frequent(docs, lengths, seen, least)
     shared = docs.sparkSession.sparkContext.broadcast(seen)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -135,3 +135,13 @@ def test_collocations(spark, monkeypatch, small):
     want = plain_collocations(rows, 8, 30)
     assert {(r.lang, r.rank): (r.phrase, r.a, r.l, r.r, r.n, r.score) for r in found} == want
     assert len(want) > 60 and collocations.collocations(docs.limit(0)).isEmpty()
+
+
+def test_repeated_phrases_do_not_fill_the_trie(monkeypatch):
+    monkeypatch.setattr(collocations, "TRIE_PHRASES", 3)
+    trie = collocations.PhraseTrie()
+    for _ in range(5):
+        trie.add([(1,), (1, 2)], [1, 1])
+    assert not trie.full
+    trie.add([(2,)], [4])
+    assert trie.full and list(trie.spill()) == [([(1,), (1, 2), (2,)], [5, 5, 4])] and not trie.full
