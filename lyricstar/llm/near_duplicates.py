@@ -96,7 +96,7 @@ def _common(x: np.ndarray, x_rows: np.ndarray, y: np.ndarray, y_rows: np.ndarray
 
 
 def _links_between(blocks: DataFrame) -> DataFrame:
-    """Similar documents of different components in pairs of blocks (x, y): (a, b)."""
+    """Similar documents of different components in pairs of blocks (x, y), stored: (a, b)."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,7 +114,14 @@ def _links_between(blocks: DataFrame) -> DataFrame:
                 x, y = np.nonzero((100 * common >= SIMILARITY * union) & (components[0][:, None] != components[1]))
                 yield pa.RecordBatch.from_arrays([pa.array(ids[0][x]), pa.array(ids[1][y])], ["a", "b"])
 
-    return blocks.select("x", "y").mapInArrow(compare, "a long, b long")
+    # Every row holds the texts of two blocks. Sent by thousands, as rows are, they would fill an executor's memory.
+    conf, setting = blocks.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = conf.get(setting)
+    conf.set(setting, "1")
+    try:
+        return store(blocks.select("x", "y").mapInArrow(compare, "a long, b long").distinct())
+    finally:
+        conf.set(setting, usual)
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -229,7 +236,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.min("component").alias("lowest"), F.max("component").alias("highest")
     ).where("lowest < highest")
     placed = store(placed.join(mixed.select("band"), "band"))
-    links = links.unionByName(store(_links_between(_block_pairs(placed, docs)).distinct())).unionByName(copies)
+    links = links.unionByName(_links_between(_block_pairs(placed, docs))).unionByName(copies)
 
     return (
         signed.select("id", "n_shingles")

@@ -64,6 +64,15 @@ def test_many_copies_around_the_threshold(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
 
 
+def test_blocks_of_texts_are_sent_one_by_one(spark, monkeypatch):
+    setting, found = "spark.sql.execution.arrow.maxRecordsPerBatch", []
+    usual = spark.conf.get(setting)
+    monkeypatch.setattr(near_duplicates, "store", lambda rows: found.append(spark.conf.get(setting)))
+    block = "array<struct<id:long,component:long,text:string>>"
+    near_duplicates._links_between(spark.createDataFrame([], f"x {block}, y {block}"))
+    assert found == ["1"] and spark.conf.get(setting) == usual
+
+
 def test_blocks_count_what_sets_share():
     rng = np.random.default_rng(7)
     x, y = ([np.unique(rng.integers(0, 9_000, n)) for n in sizes] for sizes in ((4_000, 1, 900), (6_000, 300)))
