@@ -54,6 +54,26 @@ def test_lyrics_are_joined_once_for_both_tables(spark, scratch, monkeypatch):
     assert all("InMemoryTableScan" in plans[table, 1] for table in ("t_lyric_orphans", "t_lyrics_changes"))
 
 
+@pytest.fixture
+def plans(monkeypatch):
+    """Plans of the tables that a batch writes, by table and batch."""
+    found, write = {}, Warehouse.write_batch
+
+    def seen(wh, df, table, batch_id):
+        found[table, batch_id] = df._jdf.queryExecution().executedPlan().toString()
+        return write(wh, df, table, batch_id)
+
+    monkeypatch.setattr(Warehouse, "write_batch", seen)
+    return found
+
+
+def test_new_rows_are_looked_up_once(spark, scratch, plans):
+    """Lyrics, songs and the names of entities are joined to known ids once, whatever is made of them."""
+    run_batch(Warehouse(spark, scratch), batch(spark, 1, SONGS_1, GENRES_1, WORDS_1, LYRICS_1))
+    tables = ["t_lyric_orphans", *[f"t_{name}_changes" for name in ("lyrics", "songs", "artists", "genres", "words")]]
+    assert [t for t in tables if "InMemoryTableScan" not in plans[t, 1]] == []
+
+
 def test_codes_left_by_a_join_all_get_an_id(spark, no_broadcast):
     """The join has dealt out its rows by code already, and Spark merges small partitions of it."""
     delivered = spark.range(60_000).select(F.concat(F.lit("a track of the test "), "id").alias("code"), F.sha2(F.col("id").cast("string"), 512).alias("title"))
