@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lyricstar.operators import assign_surrogate_keys, similarity, upsert
 from lyricstar.plans.history_views import pending_rows
 from lyricstar.plans.runner import run_batch, withdraw_batch
+from lyricstar.plans.stages import prepare_feed
 from lyricstar.plans.storage import Warehouse
 
 from test_golden_batches import GENRES_1, GENRES_2, LYRICS_1, LYRICS_2, SONGS_1, SONGS_2, WORDS_1, WORDS_2, batch, fact_rows
@@ -97,3 +98,12 @@ def test_pending_rows_do_not_join_the_feed_to_itself(spark):
     found = pending_rows(spark.createDataFrame(feed, "batch_id long, track_id string, genre string"), "genres")
     assert sorted(map(tuple, found.collect())) == [(1, 2, 0), (2, 1, 0), (3, 0, 1)]
     assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 2  # the counts to the batches
+
+
+def test_java_compiles_the_staging_of_lyrics(spark):
+    """Java runs methods of more than 8,000 bytes without compiling them, which takes several times as long."""
+    feed = spark.createDataFrame([("TR1", "love", "2")], "track_id string, word string, count string")
+    debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    for rows in prepare_feed(feed, "lyrics"):
+        stages = debug.codegenStringSeq(rows._jdf.queryExecution().executedPlan())
+        assert max(stages.apply(k)._3().maxMethodCodeSize() for k in range(stages.size())) < 8_000
