@@ -107,3 +107,19 @@ def test_java_compiles_the_staging_of_lyrics(spark):
     for rows in prepare_feed(feed, "lyrics"):
         stages = debug.codegenStringSeq(rows._jdf.queryExecution().executedPlan())
         assert max(stages.apply(k)._3().maxMethodCodeSize() for k in range(stages.size())) < 8_000
+
+
+def test_merged_rows_are_counted_while_they_are_written(spark, scratch):
+    wh = Warehouse(spark, scratch)
+
+    def merge(rows, b):
+        changes = wh.write_batch(spark.createDataFrame(rows, "song_id long, word_id long, count long"), "t_lyrics_changes", b)
+        return wh.merge_batch(changes, "t_lyrics", ["song_id", "word_id"], b)
+
+    wh.open_batch = 1
+    assert merge([(1, 1, 4), (1, 2, 1), (2, 1, 7)], 1) == (3, 0)
+    wh.open_batch = None
+    wh.write_batch(wh.empty("load_log"), "load_log", 1)
+    wh.open_batch = 2
+    assert merge([(1, 1, 6), (1, 2, 1), (3, 1, 2)], 2) == (1, 1)  # one row is as it was
+    assert sorted(map(tuple, wh.snapshot("t_lyrics", 2).collect())) == [(1, 1, 6), (1, 2, 1), (2, 1, 7), (3, 1, 2)]
