@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,14 +48,16 @@ def broadcast_few(rows: DataFrame) -> DataFrame:
 
 
 def text_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Cut batches of (..., text) into groups of about GROUP_BYTES, the texts as UTF-8 (null: empty)."""
+    """Cut batches of (..., text) into groups of about GROUP_BYTES, the texts as UTF-8 (null: empty).
+
+    Only one group's texts are copied out of a batch at a time.
+    """
     for batch in batches:
-        texts = [t or b"" for t in batch.column(batch.num_columns - 1).cast(pa.binary()).to_pylist()]
+        column = batch.column(batch.num_columns - 1).cast(pa.binary())
         begin = size = 0
-        for end, text in enumerate(texts):
-            if size and size + len(text) > GROUP_BYTES:
-                yield batch.slice(begin, end - begin), texts[begin:end]
+        for end, length in enumerate([*pc.fill_null(pc.binary_length(column), 0).to_pylist(), None]):
+            if length is None or (size and size + length > GROUP_BYTES):
+                if end > begin:
+                    yield batch.slice(begin, end - begin), [t or b"" for t in column.slice(begin, end - begin).to_pylist()]
                 begin, size = end, 0
-            size += len(text)
-        if begin < len(texts):
-            yield batch.slice(begin), texts[begin:]
+            size += length or 0

@@ -3,13 +3,15 @@
 import hashlib
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from lyricstar.llm import (
-    bpe, components, decontamination, licence_scan, main_text, near_duplicates, page_layouts, personal_data, quality,
+    bpe, common, components, decontamination, licence_scan, main_text, near_duplicates, page_layouts, personal_data, quality,
     repeated_passages, url_filter, vector_search,
 )
 
@@ -288,3 +290,18 @@ def test_every_url_counts_in_the_models(spark):
     urls = spark.range(30_000).select(F.concat(F.lit("http://garden.example.com/"), "id").alias("url"))
     ends = url_filter.gram_counts(urls).where("not rejected and gram like '%$'")
     assert ends.agg(F.sum("n")).first()[0] == 30_000
+
+
+def test_texts_are_copied_out_of_a_batch_by_groups():
+    """Of 32 MB of texts, made up for the test, the first group takes no more than its own share."""
+    texts = ["a" * (1 << 20)] * 32 + [None, ""]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(34)), pa.array(texts)], ["id", "text"])
+    tracemalloc.start()
+    groups = common.text_groups(iter([batch]))
+    first = next(groups)
+    held = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert held < 2 * common.GROUP_BYTES
+    found = [first, *groups]
+    assert [i for rows, _ in found for i in rows.column(0).to_pylist()] == list(range(34))
+    assert [t for _, group in found for t in group] == [(t or "").encode() for t in texts]
